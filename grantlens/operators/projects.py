@@ -16,10 +16,10 @@ from grantlens.functions.filters import Filter
 from grantlens.schema import PROJECT_ATTRIBUTES, PROJECT_COLUMNS, RULE_DEDUP, RULE_SUM
 
 
-def _first_value(column: str) -> Column:
-    """First non-null value of ``column`` by ``activity_sector_id`` ('' counts as a value)."""
+def _first_value(column: str, order_by: str) -> Column:
+    """First non-null value of ``column`` in ``order_by`` order ('' counts as a value)."""
     c = F.col(column)
-    return F.min_by(c, F.when(c.isNotNull(), F.col("activity_sector_id")))
+    return F.min_by(c, F.when(c.isNotNull(), F.col(order_by)))
 
 
 def _estimate(value_count: Column, max_: Column, sum_: Column) -> Column:
@@ -28,17 +28,19 @@ def _estimate(value_count: Column, max_: Column, sum_: Column) -> Column:
         F.coalesce(sum_, F.lit(0.0)))
 
 
-def project_amounts(fact: DataFrame) -> DataFrame:
+def project_amounts(fact: DataFrame, order_by: str = "activity_sector_id") -> DataFrame:
     """One row per ``project_key`` with representative attributes and amount estimates.
 
     One shuffle on ``project_key``. Every aggregate combines partially on the map
     side, and the exact distinct counts are planned by Spark as a first
     aggregation on (key, value), so a project with very many rows is spread over
-    many tasks instead of being gathered into one.
+    many tasks instead of being gathered into one. ``order_by`` decides which
+    row's attributes represent the project; line position gives the same order
+    as the row ids, so incremental builds pass ``line_no``.
     """
     d, c = F.col("usd_disbursements_defl"), F.col("usd_commitment_defl")
     agg = fact.groupBy("project_key").agg(
-        *[_first_value(src).alias(out) for src, out in PROJECT_ATTRIBUTES],
+        *[_first_value(src, order_by).alias(out) for src, out in PROJECT_ATTRIBUTES],
         F.count(F.lit(1)).alias("sector_row_count"),
         F.count_distinct(F.col("sector_description")).alias("distinct_sector_count"),
         F.count_distinct(d).alias("disbursement_value_count"),

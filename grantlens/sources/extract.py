@@ -24,7 +24,7 @@ def _require_columns(present: list[str], path: str) -> None:
         raise ValueError(f"extract at {path} lacks required columns: {missing}")
 
 
-def _project_raw(df: DataFrame) -> DataFrame:
+def project_raw(df: DataFrame) -> DataFrame:
     """Rename the two capitalised headers, type line_no, drop unknown columns."""
     cols = [F.col("line_no").cast("long").alias("line_no")]
     cols += [F.col(src).cast("string").alias(RENAMED_HEADERS.get(src, src))
@@ -60,7 +60,7 @@ def read_raw_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     else:
         raise ValueError(f"unsupported extract format {fmt!r}")
     _require_columns(df.columns, path)
-    return _project_raw(df)
+    return project_raw(df)
 
 
 def apply_null_tokens(raw: DataFrame) -> DataFrame:
