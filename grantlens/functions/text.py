@@ -24,7 +24,13 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a literal set, for Spark's character-set trim.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 _INNER_RUN_PATTERN = f"{WHITESPACE_CLASS}+"
 
 # A signed decimal with an optional exponent; nothing else counts as a number.
@@ -37,8 +43,13 @@ def null_if_token(c: Column) -> Column:
 
 
 def strip(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(c, _STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    A character-set trim touches only the two ends of the text, unlike an
+    anchored regular expression, which is tried at every position of long
+    descriptions.
+    """
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def collapse_whitespace(c: Column) -> Column:

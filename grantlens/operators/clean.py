@@ -27,23 +27,26 @@ MAX_BUCKETS = 1 << 17
 
 def number_rows(raw: DataFrame, order_by: str = "line_no",
                 rows_per_bucket: int = ROWS_PER_BUCKET,
-                max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                max_buckets: int = MAX_BUCKETS, min_buckets: int | None = None) -> DataFrame:
     """Add ``activity_sector_id`` (1..n in ``order_by`` order) and ``source_row_number``.
 
     A global ``row_number`` would pull every line into one task. Instead the
     order key's range is cut into equal-width buckets, each bucket is numbered
     inside its own task, and each bucket's running start offset comes from a
     small table of bucket counts (at most ``max_buckets`` rows) that is
-    broadcast back. Lines with equal order keys take either order.
+    broadcast back. Lines with equal order keys take either order. There are
+    at least ``min_buckets`` buckets (default: the shuffle partition count) so
+    that small inputs are still numbered in parallel.
     """
+    if min_buckets is None:
+        min_buckets = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(order_by)
-    stats = raw.select(
-        F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
+    stats = raw.select(F.struct(
+        F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n"))).scalar()
+    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     buckets = F.least(F.lit(max_buckets).cast("long"),
-                      F.greatest(F.lit(1).cast("long"), F.ceil(n / F.lit(rows_per_bucket))))
+                      F.greatest(F.lit(max(1, min_buckets)).cast("long"),
+                                 F.ceil(n / F.lit(rows_per_bucket))))
     span = (hi - lo + F.lit(1)).cast("double")
     bucket = F.least(
         F.floor((key - lo).cast("double") / span * buckets), buckets - 1
