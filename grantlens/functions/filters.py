@@ -116,8 +116,13 @@ class Filter:
         """True when no row would be excluded (the metric does not filter)."""
         return not self.active_lists() and not self.markers() and not self.search_text
 
-    def row_predicate(self) -> Column:
-        """Column that is true for fact rows passing every part of the filter."""
+    def row_predicates(self) -> list[Column]:
+        """The filter as separate conjuncts, for use in ``where``.
+
+        Kept apart and free of ``coalesce`` so Catalyst can prune year partitions
+        and push the list tests into the Parquet scan. A null result means the
+        row does not pass, as everywhere in a ``where`` clause.
+        """
         parts: list[Column] = []
         for column, values in self.active_lists().items():
             parts.append(F.col(column).isin(list(values)))
@@ -125,10 +130,12 @@ class Filter:
             parts.append(theme_test(theme, wanted))
         if self.search_text:
             parts.append(search_test(F.lit(self.search_text)))
-        if not parts:
-            return F.lit(True)
-        out = parts[0]
-        for p in parts[1:]:
+        return parts
+
+    def row_predicate(self) -> Column:
+        """Column that is true for fact rows passing every part of the filter, else false."""
+        out = F.lit(True)
+        for p in self.row_predicates():
             out = out & p
         return F.coalesce(out, F.lit(False))
 

@@ -64,9 +64,10 @@ def project_amounts(fact: DataFrame, order_by: str = "activity_sector_id") -> Da
 
 def matching_sector_rows(fact: DataFrame, f: Filter) -> DataFrame:
     """Fact rows passing every part of ``f`` on the same row."""
-    if f.is_unset():
-        return fact
-    return fact.where(f.row_predicate())
+    out = fact
+    for p in f.row_predicates():
+        out = out.where(p)
+    return out
 
 
 def matching_projects(fact: DataFrame, projects: DataFrame, f: Filter) -> DataFrame:
