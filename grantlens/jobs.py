@@ -408,20 +408,35 @@ def answer_question_table(spark: SparkSession, questions_df: DataFrame,
     return answer(questions_df, facet_table(spark, tables_dir), wh.fact, wh.projects)
 
 
-def answer_questions(spark, tables_dir) -> DataFrame:
-    return answer_question_table(spark, table(spark, tables_dir, "questions"), tables_dir)
-
-
-def answer_dashboard_questions(spark, tables_dir) -> DataFrame:
+def answer_questions(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Answer every valid question; answers and rejected questions are written under ``out``."""
+    from grantlens.plans.answers import read_answers, write_answers
+    from grantlens.operators.questions import invalid_questions
+    questions_df = table(spark, tables_dir, "questions")
+    out = out or new_folder(spark, "answers")
+    write_answers(answer_question_table(spark, questions_df, tables_dir),
+                  invalid_questions(questions_df), out)
+    return read_answers(spark, out)
+
+
+def answer_dashboard_questions(spark, tables_dir, out: str | None = None) -> DataFrame:
+    """Answer every card of every valid question; written under ``out`` by request."""
     from grantlens.plans.answers import answer_dashboard_questions as answer
+    from grantlens.plans.answers import read_answers, write_answers
+    from grantlens.operators.questions import invalid_questions
     wh = warehouse(spark, tables_dir)
-    return answer(table(spark, tables_dir, "questions"), facet_table(spark, tables_dir),
-                  wh.fact, wh.projects)
-
-
-def chart_request_validation(spark, tables_dir) -> DataFrame:
-    from grantlens.plans.answers import chart_request_validation as validate
-    return validate(table(spark, tables_dir, "chart_requests"))
+    questions_df = table(spark, tables_dir, "questions")
+    out = out or new_folder(spark, "dashboard-answers")
+    write_answers(answer(questions_df, facet_table(spark, tables_dir), wh.fact, wh.projects),
+                  invalid_questions(questions_df), out)
+    return read_answers(spark, out)
+
+
+def chart_request_validation(spark, tables_dir, quarantine: str | None = None) -> DataFrame:
+    """Check every chart request; failing requests are quarantined with their reason."""
+    from grantlens.plans.answers import quarantine_chart_requests
+    return quarantine_chart_requests(table(spark, tables_dir, "chart_requests"),
+                                     quarantine or new_folder(spark, "quarantine"))
 
 
 def answer_chart_requests(spark, tables_dir) -> DataFrame:
