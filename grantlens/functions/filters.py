@@ -11,7 +11,7 @@ in a struct column, so a table of many filters can be applied in one join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column
@@ -159,8 +159,6 @@ class Filter:
         return d
 
 
-EMPTY = Filter()
-
 
 def theme_test(theme: str, wanted: bool) -> Column:
     """True: some member above 0. False: every member equal to 0. Null reads as 0."""
@@ -224,8 +222,12 @@ def normalised_struct(f: Column) -> Column:
     return F.struct(*lists, *markers, search.alias("searchText"))
 
 
-def struct_predicate(nf: Column) -> Column:
-    """Row test for a normalised filter struct (see ``normalised_struct``)."""
+def struct_predicate(nf: Column, phrase_found: Column | None = None) -> Column:
+    """Row test for a normalised filter struct (see ``normalised_struct``).
+
+    ``phrase_found`` replaces the search test when the caller has already
+    worked out whether the row contains the filter's phrase.
+    """
     out = F.lit(True)
     for name in FILTER_LIST_FIELDS:
         values = nf[name]
@@ -239,8 +241,8 @@ def struct_predicate(nf: Column) -> Column:
             | (wanted & theme_test(theme, True))
             | (~wanted & theme_test(theme, False))
         )
-    out = out & (nf["searchText"].isNull() | search_test(nf["searchText"]))
-    return out
+    found = search_test(nf["searchText"]) if phrase_found is None else phrase_found
+    return out & (nf["searchText"].isNull() | found)
 
 
 def metric_of(f: Column) -> Column:
@@ -248,6 +250,3 @@ def metric_of(f: Column) -> Column:
     return F.when(f["metric"] == "commitments", F.lit("commitments")).otherwise(
         F.lit("disbursements"))
 
-
-def filter_field_names() -> list[str]:
-    return [f.name for f in fields(Filter)]

@@ -2,9 +2,7 @@
 
 import math
 
-from pyspark.sql import functions as F
-
-from grantlens.schema import EXTRACT_COLUMNS, FACT, RAW_EXTRACT
+from grantlens.schema import FACT, RAW_EXTRACT
 from grantlens.sources.extract import apply_null_tokens
 
 
@@ -40,5 +38,3 @@ def rows_of(df):
 def tuples(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
-
-__all__ = ["raw_lines", "fact_rows", "rows_of", "tuples", "norm", "EXTRACT_COLUMNS", "F"]
