@@ -31,25 +31,34 @@ def _estimate(value_count: Column, max_: Column, sum_: Column) -> Column:
 def project_amounts(fact: DataFrame, order_by: str = "activity_sector_id") -> DataFrame:
     """One row per ``project_key`` with representative attributes and amount estimates.
 
-    One shuffle on ``project_key``. Every aggregate combines partially on the map
-    side, and the exact distinct counts are planned by Spark as a first
-    aggregation on (key, value), so a project with very many rows is spread over
-    many tasks instead of being gathered into one. ``order_by`` decides which
-    row's attributes represent the project; line position gives the same order
-    as the row ids, so incremental builds pass ``line_no``.
+    Two aggregations on ``project_key``, joined back on it:
+
+    * attributes, row count, maxima and sums, all combining partially on the map
+      side (string first-values need a sort-based aggregate);
+    * the three exact distinct counts over just the key and three narrow columns,
+      which Spark plans as hash aggregations on (key, value) first, so a project
+      with very many rows is spread over many tasks instead of gathered into one.
+
+    Both come out hash-partitioned by ``project_key``, so the join adds no
+    shuffle. ``order_by`` decides which row's attributes represent the project;
+    line position gives the same order as the row ids, so incremental builds pass
+    ``line_no``.
     """
     d, c = F.col("usd_disbursements_defl"), F.col("usd_commitment_defl")
-    agg = fact.groupBy("project_key").agg(
+    attributes = fact.groupBy("project_key").agg(
         *[_first_value(src, order_by).alias(out) for src, out in PROJECT_ATTRIBUTES],
         F.count(F.lit(1)).alias("sector_row_count"),
-        F.count_distinct(F.col("sector_description")).alias("distinct_sector_count"),
-        F.count_distinct(d).alias("disbursement_value_count"),
-        F.count_distinct(c).alias("commitment_value_count"),
         F.max(d).alias("max_disbursement"),
         F.sum(d).alias("sum_disbursement"),
         F.max(c).alias("max_commitment"),
         F.sum(c).alias("sum_commitment"),
     )
+    distinct_counts = fact.groupBy("project_key").agg(
+        F.count_distinct(F.col("sector_description")).alias("distinct_sector_count"),
+        F.count_distinct(d).alias("disbursement_value_count"),
+        F.count_distinct(c).alias("commitment_value_count"),
+    )
+    agg = attributes.join(distinct_counts, "project_key")
     return agg.withColumns({
         "usd_disbursements_project_est": _estimate(
             F.col("disbursement_value_count"), F.col("max_disbursement"),

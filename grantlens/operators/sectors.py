@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.operators.geo import small
+
 # Word statistics above this many rows are joined by shuffle with salting instead
 # of being broadcast.
 MAX_BROADCAST_MODEL_ROWS = 2_000_000
@@ -87,15 +89,16 @@ def predict(rows: DataFrame, weights: DataFrame, sectors: DataFrame) -> DataFram
               .groupBy("activity_sector_id", "sector_description")
               .agg(F.sum(F.col("n") * F.col("log_weight")).alias("_words"))
               .join(ids, "activity_sector_id")
-              .join(F.broadcast(sectors), "sector_description")
+              .join(small(sectors), "sector_description")
               .select("activity_sector_id", F.struct(
                   (F.col("log_prior") - F.col("_len") * F.col("log_norm") + F.col("_words"))
                   .alias("score"),
                   F.col("sector_description")).alias("_cand")))
     best_shared = shared.groupBy("activity_sector_id").agg(F.max("_cand").alias("_s"))
 
-    # Best sector by the base term alone. The sector list is one small array value
-    # (one entry per sector name), folded per row without any join.
+    # Best sector by the base term alone. The sector list is one array value with
+    # one entry per sector name (a short, fixed vocabulary), folded per row
+    # without any join.
     sector_list = sectors.select(F.collect_list(F.struct(
         "sector_description", "log_prior", "log_norm"))).scalar()
     none = F.struct(F.lit(None).cast("double").alias("score"),
