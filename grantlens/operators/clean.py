@@ -30,19 +30,33 @@ def number_rows(raw: DataFrame, order_by: str = "line_no",
                 max_buckets: int = MAX_BUCKETS, min_buckets: int | None = None) -> DataFrame:
     """Add ``activity_sector_id`` (1..n in ``order_by`` order) and ``source_row_number``.
 
-    A global ``row_number`` would pull every line into one task. Instead the
-    order key's range is cut into equal-width buckets, each bucket is numbered
-    inside its own task, and each bucket's running start offset comes from a
-    small table of bucket counts (at most ``max_buckets`` rows) that is
-    broadcast back. Lines with equal order keys take either order. There are
-    at least ``min_buckets`` buckets (default: the shuffle partition count) so
-    that small inputs are still numbered in parallel.
+    A global ``row_number`` would pull every line into one task. Instead:
+
+    1. identical lines are collapsed into one row with a copy count, so a line
+       delivered many times is aggregated on the map side instead of landing
+       whole in one task;
+    2. the order key's range is cut into equal-width buckets and each bucket
+       numbers its distinct lines inside its own task, as running sums of copy
+       counts;
+    3. each bucket's start offset comes from a small table of bucket totals (at
+       most ``max_buckets`` rows) that is broadcast back, and every copy gets
+       its own id.
+
+    Lines with equal order keys take either order. There are at least
+    ``min_buckets`` buckets (default: the shuffle partition count) so that small
+    inputs are still numbered in parallel.
     """
     if min_buckets is None:
         min_buckets = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = raw.columns
+    distinct = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+
     key = F.col(order_by)
+    # Range statistics from the order key alone (a one-column scan); the line
+    # count bounds the number of distinct lines.
     stats = raw.select(F.struct(
-        F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n"))).scalar()
+        F.min(key).alias("lo"), F.max(key).alias("hi"),
+        F.count(F.lit(1)).alias("n"))).scalar()
     lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     buckets = F.least(F.lit(max_buckets).cast("long"),
                       F.greatest(F.lit(max(1, min_buckets)).cast("long"),
@@ -52,20 +66,21 @@ def number_rows(raw: DataFrame, order_by: str = "line_no",
         F.floor((key - lo).cast("double") / span * buckets), buckets - 1
     ).cast("long")
 
-    with_bucket = raw.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
+    with_bucket = distinct.withColumn("_bucket", bucket)
+    totals = with_bucket.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
+    offsets = totals.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"),
     )
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
-    numbered = with_bucket.withColumn("_local", local).join(
-        F.broadcast(offsets), "_bucket")
-    sector_id = (F.col("_offset") + F.col("_local")).cast("long")
-    return numbered.withColumns({
-        "activity_sector_id": sector_id,
-        "source_row_number": sector_id + 1,
-    }).drop("_bucket", "_local", "_offset")
+    running = F.sum("_copies").over(
+        Window.partitionBy("_bucket").orderBy(key)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = with_bucket.withColumn("_last", running).join(F.broadcast(offsets), "_bucket")
+    first = F.col("_offset") + F.col("_last") - F.col("_copies") + 1
+    last = F.col("_offset") + F.col("_last")
+    ids = F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("activity_sector_id")
+    return (numbered.select(*columns, ids)
+            .withColumn("source_row_number", F.col("activity_sector_id") + 1))
 
 
 def clean_text(df: DataFrame) -> DataFrame:

@@ -28,3 +28,13 @@ def test_bucket_count_is_bounded(spark):
     df = spark.createDataFrame([(k,) for k in range(1, 2001)], "line_no long")
     out = number_rows(df, rows_per_bucket=1, max_buckets=16)
     assert sorted(r[0] for r in out.select("activity_sector_id").collect()) == list(range(1, 2001))
+
+
+def test_many_copies_of_one_line(spark):
+    """A line delivered thousands of times is numbered like any other set of copies."""
+    rows = [(k, f"v{k}") for k in range(1, 201)] + [(100, "v100")] * 5000
+    df = spark.createDataFrame(rows, "line_no long, v string").repartition(6)
+    out = number_rows(df, rows_per_bucket=16).select("activity_sector_id", "line_no").collect()
+    by_id = sorted(out)
+    assert [r[0] for r in by_id] == list(range(1, len(rows) + 1))
+    assert [r[1] for r in by_id] == sorted(k for k, _ in rows)
