@@ -18,6 +18,7 @@ from grantlens.functions.text import (
     strip,
 )
 from grantlens.functions.filters import theme_state
+from grantlens.functions.times import midnight_like
 from grantlens.operators.clean import project_identity
 from grantlens.schema import (
     AMOUNT_COLUMNS,
@@ -255,8 +256,7 @@ def late_extract_rows(raw: DataFrame) -> DataFrame:
     """Per four-digit funding year Y: lines, lines received from July 1 of Y+1, last arrival."""
     y = strip(F.col("year"))
     lines = raw.select(y.alias("year"), "received_at").where(F.col("year").rlike("^[0-9]{4}$"))
-    cutoff = F.make_timestamp(F.col("year").cast("int") + 1, F.lit(7), F.lit(1),
-                              F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    cutoff = midnight_like(raw, "received_at", F.col("year").cast("int") + 1, 7, 1)
     return lines.groupBy("year").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("received_at") >= cutoff, 1)).alias("late_lines"),

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlens.functions.times import cutoff_like
 from grantlens.operators.clean import fact_table
 from grantlens.operators.projects import project_amounts
 
@@ -18,10 +19,11 @@ COMPARE_PLACES = 9
 def refresh_change_report(extract: DataFrame, cutoff: datetime) -> DataFrame:
     """Projects added, removed or changed by extract lines received at or after ``cutoff``.
 
-    The old table is built from lines received before the cutoff, the new one from
-    all lines; they are compared on row count and both project estimates.
+    The old table is built from lines received before the cutoff (a UTC wall-clock
+    time), the new one from all lines; they are compared on row count and both
+    project estimates.
     """
-    before = extract.where(F.col("received_at") < F.lit(cutoff))
+    before = extract.where(F.col("received_at") < cutoff_like(extract, "received_at", cutoff))
     cols = ["project_key", "sector_row_count", "usd_disbursements_project_est",
             "usd_commitment_project_est"]
     old = project_amounts(fact_table(before)).select(

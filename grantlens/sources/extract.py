@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from grantlens.functions.text import null_if_token
 from grantlens.schema import EXTRACT_COLUMNS, EXTRACT_COLUMNS_RENAMED, RENAMED_HEADERS
@@ -32,7 +33,10 @@ def project_raw(df: DataFrame) -> DataFrame:
     if "source_file" in df.columns:
         cols.append(F.col("source_file").cast("string").alias("source_file"))
     if "received_at" in df.columns:
-        cols.append(F.col("received_at").cast("timestamp").alias("received_at"))
+        received = F.col("received_at")
+        if isinstance(df.schema["received_at"].dataType, T.StringType):
+            received = received.cast("timestamp_ntz")
+        cols.append(received.alias("received_at"))
     return df.select(*cols)
 
 
