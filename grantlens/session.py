@@ -4,25 +4,39 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for intermediate tables, stream progress and exports.
 
-    Jobs write intermediate tables, stream progress and exports under it, so
-    every executor can reach them and a lost executor loses nothing. The folder
-    is read from the session and never chosen here.
+    It is the folder named by ``spark.checkpoint.dir`` (or set on the context).
+    When the session names none, the library uses a folder under the session's
+    table warehouse (``spark.sql.warehouse.dir``), which a cluster configures on
+    shared storage, and registers it as the checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{base}/_grantlens_checkpoints")
+        path = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def new_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh, unused path under the shared folder (nothing is created yet)."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, prefix: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but the intermediate is compressed,
+    column-pruned on later reads and readable by every executor.
+    """
+    path = new_folder(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
