@@ -37,9 +37,9 @@ _INNER_RUN_PATTERN = f"{WHITESPACE_CLASS}+"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def null_if_token(c: Column) -> Column:
+def null_if_token(c: Column, null_tokens=NULL_TOKENS) -> Column:
     """Null when the raw cell is exactly one of the null tokens."""
-    return F.when(~c.isin(NULL_TOKENS), c)
+    return F.when(~c.isin(list(null_tokens)), c)
 
 
 def strip(c: Column) -> Column:

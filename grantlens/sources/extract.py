@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grantlens.functions.text import null_if_token
+from grantlens.functions.text import NULL_TOKENS, null_if_token
 from grantlens.schema import EXTRACT_COLUMNS, EXTRACT_COLUMNS_RENAMED, RENAMED_HEADERS
 
 # Delivery metadata that travels with each line when the source has it.
@@ -67,11 +67,13 @@ def read_raw_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return project_raw(df)
 
 
-def apply_null_tokens(raw: DataFrame) -> DataFrame:
+def apply_null_tokens(raw: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
     """Cells exactly equal to a null token (the empty cell included) become null."""
-    return raw.withColumns({c: null_if_token(F.col(c)) for c in EXTRACT_COLUMNS_RENAMED})
+    return raw.withColumns({c: null_if_token(F.col(c), null_tokens)
+                            for c in EXTRACT_COLUMNS_RENAMED})
 
 
-def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
+                 null_tokens=NULL_TOKENS) -> DataFrame:
     """The extract with null tokens applied; padding is kept for the cleaning step."""
-    return apply_null_tokens(read_raw_lines(spark, path, fmt))
+    return apply_null_tokens(read_raw_lines(spark, path, fmt), null_tokens)

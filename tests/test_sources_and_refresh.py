@@ -138,3 +138,16 @@ def test_replayed_refresh_batches_count_once(spark):
     want_fact = fact_table(whole)
     assert rows_of(current_fact(spark, state)) == rows_of(want_fact)
     assert rows_of(current_projects(spark, state)) == rows_of(project_amounts(want_fact))
+
+
+def test_null_tokens_are_a_parameter(spark):
+    folder = tempfile.mkdtemp(prefix="grantlens-csv-")
+    header = ["line_no", *EXTRACT_COLUMNS]
+    row = ["1"] + ["" for _ in EXTRACT_COLUMNS]
+    row[1 + EXTRACT_COLUMNS.index("row_id")] = "NA"
+    row[1 + EXTRACT_COLUMNS.index("year")] = "unknown"
+    _csv(folder, header, [row])
+    default = read_extract(spark, folder, fmt="csv").first()
+    custom = read_extract(spark, folder, fmt="csv", null_tokens=["", "unknown"]).first()
+    assert (default.row_id, default.year) == (None, "unknown")
+    assert (custom.row_id, custom.year) == ("NA", None)
