@@ -400,35 +400,48 @@ def dashboard_cards(spark, tables_dir) -> DataFrame:
                                      facet_table(spark, tables_dir))
 
 
-def answer_question_table(spark: SparkSession, questions_df: DataFrame,
-                          tables_dir: str) -> DataFrame:
+def answer_question_table(spark: SparkSession, questions_df: DataFrame, tables_dir: str,
+                          scratch=None) -> DataFrame:
     """Answers for a question table against the warehouse of ``tables_dir``."""
     from grantlens.plans.answers import answer_questions as answer
     wh = warehouse(spark, tables_dir)
-    return answer(questions_df, facet_table(spark, tables_dir), wh.fact, wh.projects)
+    return answer(questions_df, facet_table(spark, tables_dir), wh.fact, wh.projects, scratch)
 
 
 def answer_questions(spark, tables_dir, out: str | None = None) -> DataFrame:
-    """Answer every valid question; answers and rejected questions are written under ``out``."""
-    from grantlens.plans.answers import read_answers, write_answers
+    """Answer every valid question; answers and rejected questions are written under ``out``.
+
+    Intermediate tables of this run are removed once the answers are written.
+    """
     from grantlens.operators.questions import invalid_questions
+    from grantlens.plans.answers import read_answers, write_answers
+    from grantlens.session import Scratch
     questions_df = table(spark, tables_dir, "questions")
     out = out or new_folder(spark, "answers")
-    write_answers(answer_question_table(spark, questions_df, tables_dir),
+    scratch = Scratch()
+    write_answers(answer_question_table(spark, questions_df, tables_dir, scratch),
                   invalid_questions(questions_df), out)
+    scratch.remove(spark)
     return read_answers(spark, out)
 
 
 def answer_dashboard_questions(spark, tables_dir, out: str | None = None) -> DataFrame:
-    """Answer every card of every valid question; written under ``out`` by request."""
+    """Answer every card of every valid question; written under ``out`` by request.
+
+    Intermediate tables of this run are removed once the answers are written.
+    """
+    from grantlens.operators.questions import invalid_questions
     from grantlens.plans.answers import answer_dashboard_questions as answer
     from grantlens.plans.answers import read_answers, write_answers
-    from grantlens.operators.questions import invalid_questions
+    from grantlens.session import Scratch
     wh = warehouse(spark, tables_dir)
     questions_df = table(spark, tables_dir, "questions")
     out = out or new_folder(spark, "dashboard-answers")
-    write_answers(answer(questions_df, facet_table(spark, tables_dir), wh.fact, wh.projects),
+    scratch = Scratch()
+    write_answers(answer(questions_df, facet_table(spark, tables_dir), wh.fact, wh.projects,
+                         scratch),
                   invalid_questions(questions_df), out)
+    scratch.remove(spark)
     return read_answers(spark, out)
 
 

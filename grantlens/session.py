@@ -31,12 +31,34 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, prefix: str) -> DataFrame:
+class Scratch:
+    """The intermediate folders one job run creates, so the run can remove them.
+
+    Only folders made by ``stored`` with this object are ever removed, and only
+    once the job has written the result that depended on them.
+    """
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+    def remove(self, spark: SparkSession) -> None:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self.paths = []
+
+
+def stored(df: DataFrame, prefix: str, scratch: Scratch | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and read it back.
 
     Cuts the lineage like ``checkpoint()``, but the intermediate is compressed,
-    column-pruned on later reads and readable by every executor.
+    column-pruned on later reads and readable by every executor. With a
+    ``scratch`` the folder is recorded so the job can remove it when done.
     """
     path = new_folder(df.sparkSession, prefix)
     df.write.parquet(path)
+    if scratch is not None:
+        scratch.paths.append(path)
     return df.sparkSession.read.parquet(path)
