@@ -50,7 +50,11 @@ def summary_kpis(fact: DataFrame, projects: DataFrame, f: Filter) -> DataFrame:
     With no match the total and the four counts are 0 and the row sum and the two
     rule counts are null, as a plain SQL aggregate over no rows gives them.
     """
-    m = matching_projects(fact, projects, f)
+    return summary_of(matching_projects(fact, projects, f), f)
+
+
+def summary_of(m: DataFrame, f: Filter) -> DataFrame:
+    """``summary_kpis`` over already matched projects."""
     return m.agg(
         _amount(f).alias("total_amount"),
         F.count(F.lit(1)).alias("project_count"),
@@ -67,7 +71,11 @@ def summary_kpis(fact: DataFrame, projects: DataFrame, f: Filter) -> DataFrame:
 
 def year_series(fact: DataFrame, projects: DataFrame, f: Filter) -> DataFrame:
     """Project-level amount per year, ascending, null year last, no gap filling."""
-    m = matching_projects(fact, projects, f)
+    return year_series_of(matching_projects(fact, projects, f), f)
+
+
+def year_series_of(m: DataFrame, f: Filter) -> DataFrame:
+    """``year_series`` over already matched projects."""
     return (m.groupBy("year").agg(_amount(f).alias("amount"))
             .orderBy(F.col("year").asc_nulls_last()))
 
@@ -90,10 +98,15 @@ def trends(fact: DataFrame, projects: DataFrame, f: Filter, group_by: str = "yea
 def rank_projects(fact: DataFrame, projects: DataFrame, f: Filter,
                   group_by: str = "organization_name", limit: int = 15) -> DataFrame:
     """Top labels by whole-project amount; null and '' labels are dropped."""
+    return rank_projects_of(matching_projects(fact, projects, f), f, group_by, limit)
+
+
+def rank_projects_of(m: DataFrame, f: Filter, group_by: str = "organization_name",
+                     limit: int = 15) -> DataFrame:
+    """``rank_projects`` over already matched projects."""
     check_limit(limit)
     column = PROJECT_GROUP_COLUMN[check_group_by(group_by)]
-    m = matching_projects(fact, projects, f).where(
-        F.col(column).isNotNull() & (F.col(column) != ""))
+    m = m.where(F.col(column).isNotNull() & (F.col(column) != ""))
     g = grouped_amounts(m, f, group_by)
     return g.orderBy(_ranked(), F.col("label").asc()).limit(limit)
 
@@ -121,8 +134,12 @@ def uses_sector_rows(group_by: str | None, grain: str | None) -> bool:
 def geography(fact: DataFrame, projects: DataFrame, f: Filter,
               cap: int = GEOGRAPHY_CAP) -> DataFrame:
     """Amount per (country, region, region_macro) of matching projects, top ``cap``."""
-    m = matching_projects(fact, projects, f).where(
-        F.col("country").isNotNull() & (F.col("country") != ""))
+    return geography_of(matching_projects(fact, projects, f), f, cap)
+
+
+def geography_of(m: DataFrame, f: Filter, cap: int = GEOGRAPHY_CAP) -> DataFrame:
+    """``geography`` over already matched projects."""
+    m = m.where(F.col("country").isNotNull() & (F.col("country") != ""))
     g = m.groupBy("country", "region", "region_macro").agg(
         _amount(f).alias("amount"), F.count(F.lit(1)).alias("project_count"))
     return g.orderBy(
@@ -145,7 +162,12 @@ PROJECT_LIST_COLUMNS = [
 
 def project_list(fact: DataFrame, projects: DataFrame, f: Filter) -> DataFrame:
     """Matching projects with the list columns and their ``amount``, unordered."""
-    return matching_projects(fact, projects, f).select(
+    return project_list_of(matching_projects(fact, projects, f), f)
+
+
+def project_list_of(m: DataFrame, f: Filter) -> DataFrame:
+    """``project_list`` over already matched projects."""
+    return m.select(
         *PROJECT_LIST_COLUMNS,
         F.col(metric_column(f)).alias("amount"),
         "sector_row_count", "amount_rule",
@@ -159,10 +181,15 @@ def project_order() -> list[Column]:
 def project_search(fact: DataFrame, projects: DataFrame, f: Filter, limit: int = 25,
                    offset: int = 0) -> DataFrame:
     """One page of matching projects, largest amount first, then by key."""
+    return project_search_of(matching_projects(fact, projects, f), f, limit, offset)
+
+
+def project_search_of(m: DataFrame, f: Filter, limit: int = 25, offset: int = 0) -> DataFrame:
+    """``project_search`` over already matched projects."""
     check_limit(limit)
     if not isinstance(offset, int) or offset < 0:
         raise ValueError(f"offset must be a non-negative integer, got {offset!r}")
-    ordered = project_list(fact, projects, f).orderBy(*project_order())
+    ordered = project_list_of(m, f).orderBy(*project_order())
     if offset:
         ordered = ordered.offset(offset)
     return ordered.limit(limit)
@@ -170,7 +197,12 @@ def project_search(fact: DataFrame, projects: DataFrame, f: Filter, limit: int =
 
 def project_search_total(fact: DataFrame, projects: DataFrame, f: Filter) -> DataFrame:
     """Number of matching projects before paging."""
-    return matching_projects(fact, projects, f).agg(F.count(F.lit(1)).alias("total"))
+    return search_total_of(matching_projects(fact, projects, f))
+
+
+def search_total_of(m: DataFrame) -> DataFrame:
+    """``project_search_total`` over already matched projects."""
+    return m.agg(F.count(F.lit(1)).alias("total"))
 
 
 def donor_recipient_flows(fact: DataFrame, projects: DataFrame, f: Filter) -> DataFrame:
