@@ -8,6 +8,7 @@ add prefixes, and an edit recomputes prefixes just until they agree with the old
 from __future__ import annotations
 
 import base64
+import re
 import uuid
 from itertools import chain
 
@@ -21,8 +22,12 @@ from pyspark.sql import functions as F
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encodings of pieces that a worker keeps before it starts anew.
-CACHED_PIECES = 400_000
+#: Encodings of pieces that a worker keeps at least.
+CACHED_PIECES = 300_000
+#: Bytes beyond which a piece is not kept, and is encoded prefix by prefix from its start.
+LONG_PIECE = 200
+#: Pairs of tokens that a worker keeps as fitting or not.
+KNOWN_PAIRS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -37,8 +42,9 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self._fits: dict[tuple[int, int], bool] = {}
+        self.known: dict[tuple[int, int], bool] = {}
 
     def merge(self, data: bytes) -> list[bytes]:
         """The definition of the encoding: merge the lowest-ranked neighbours, the first on ties."""
@@ -52,11 +58,39 @@ class Vocabulary:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding (-1: nothing comes before)."""
-        known = self._fits.get((left, right))
-        if known is None:
-            parts = ([self.tokens[left]] if left >= 0 else []) + [self.tokens[right]]
-            known = self._fits[left, right] = self.merge(b"".join(parts)) == parts
-        return known
+        if len(self.known) > KNOWN_PAIRS:
+            self.known.clear()
+        parts = ([self.tokens[left]] if left >= 0 else []) + [self.tokens[right]]
+        fits = self.known[left, right] = self.merge(b"".join(parts)) == parts
+        return fits
+
+
+def last_token(vocabulary: Vocabulary, data: bytes, last: list[int | None], end: int) -> int:
+    """Last token of the encoding of ``data[:end]``, stored in ``last`` with those it depends on."""
+    rank, known = vocabulary.ranks.get, vocabulary.known.get
+    for start in range(end - vocabulary.longest if end > vocabulary.longest else 0, end):
+        token = rank(data[start:end])
+        if token is not None:
+            before = last[start]
+            if before is None:
+                before = last_token(vocabulary, data, last, start)
+            fits = known((before, token))
+            if fits or fits is None and vocabulary.fits(before, token):
+                last[end] = token
+                return token
+    raise ValueError(f"no token for byte {data[end - 1]}")
+
+
+def read_back(vocabulary: Vocabulary, data: bytes, last: list[int | None]) -> list[int]:
+    """The encoding of ``data``, from the last token of each prefix that it passes."""
+    out, end = [], len(data)
+    while end:
+        token = last[end]
+        if token is None:
+            token = last_token(vocabulary, data, last, end)
+        out.append(token)
+        end -= vocabulary.sizes[token]
+    return out[::-1]
 
 
 class PrefixEncoding:
@@ -68,18 +102,12 @@ class PrefixEncoding:
         self.last = [-1]
         self.append(data)
 
-    def _last_token(self, end: int) -> int:
-        ranks, data, last, fits = self.vocabulary.ranks, self.data, self.last, self.vocabulary.fits
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = ranks.get(data[start:end])
-            if token is not None and fits(last[start], token):
-                return token
-        raise ValueError(f"no token for byte {data[end - 1]}")
-
     def append(self, data: bytes) -> None:
+        first = len(self.last)
         self.data += data
-        for end in range(len(self.last), len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self.last += [None] * len(data)
+        for end in range(first, len(self.last)):
+            last_token(self.vocabulary, self.data, self.last, end)
 
     def replace(self, start: int, stop: int, data: bytes) -> int:
         """Put ``data`` in place of bytes start to stop; returns the number of prefixes recomputed."""
@@ -88,7 +116,8 @@ class PrefixEncoding:
         self.last = old[:start + 1]
         same = 0
         for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+            self.last.append(None)
+            last_token(self.vocabulary, self.data, self.last, end)
             same = same + 1 if end >= start + len(data) and self.last[end] == old[end - shift] else 0
             if same >= self.vocabulary.longest:
                 self.last += old[end - shift + 1:]
@@ -96,32 +125,52 @@ class PrefixEncoding:
         return len(self.data) - start
 
     def tokens(self) -> list[int]:
-        out, end = [], len(self.data)
-        while end:
-            out.append(self.last[end])
-            end -= len(self.vocabulary.tokens[out[-1]])
-        return out[::-1]
+        return read_back(self.vocabulary, self.data, self.last)
+
+
+#: White space before a space that no word follows: only there can a match of PATTERN hold a
+#: space together with what stands before it.
+_JOINED_SPACE = re.compile(r"\s (?!\S)")
 
 
 class Encoder(dict):
-    """Token ids of text pieces, kept once computed."""
+    """Token ids of text pieces. Frequent pieces stay known; rare ones are dropped in time."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         super().__init__()
         self.vocabulary = Vocabulary(ranks)
         self.split = regex.compile(pattern).findall
+        self.cuts_at_spaces = pattern == PATTERN
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        data = piece.encode()
-        whole = self.vocabulary.ranks.get(data)
-        ids = (whole,) if whole is not None else tuple(PrefixEncoding(self.vocabulary, data).tokens())
-        self[piece] = ids
+        ids = self.older.get(piece)
+        if ids is None:
+            matches = self.split(piece)
+            ids = self.encode_match(piece) if len(matches) == 1 else tuple(
+                chain.from_iterable(map(self.__getitem__, matches)))
+        if len(piece) < LONG_PIECE:
+            self[piece] = ids
         return ids
 
+    def encode_match(self, match: str) -> tuple[int, ...]:
+        data = match.encode()
+        whole = self.vocabulary.ranks.get(data)
+        if whole is not None:
+            return (whole,)
+        if len(data) > LONG_PIECE:
+            return tuple(PrefixEncoding(self.vocabulary, data).tokens())
+        return tuple(read_back(self.vocabulary, data, [-1] + [None] * len(data)))
+
     def encode(self, text: str) -> list[int]:
+        """Token ids of a text. Pieces begin at spaces, where the pattern begins a match anyway."""
         if len(self) > CACHED_PIECES:
+            self.older = dict(self)
             self.clear()
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+        if not self.cuts_at_spaces or _JOINED_SPACE.search(text):
+            return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+        first, *others = text.split(" ")
+        return [*self[first], *chain.from_iterable(map(self.__getitem__, map(" ".__add__, others)))]
 
 
 #: What a worker keeps between batches and tasks: the encoder or decoder of the last vocabulary.

@@ -5,7 +5,7 @@ import pytest
 import tiktoken
 
 from grantlens.llm import bpe
-from tests.llm.corpus import all_texts, by_id
+from tests.llm.corpus import all_texts, by_id, documents
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,9 @@ def ranks(rank_file):
 
 def test_ids_equal_the_public_library_and_decode_to_the_text(spark, odd_dir, ranks, rank_file):
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
-    docs = all_texts(spark, odd_dir)
+    rng = random.Random(3)
+    spaced = ["".join(rng.choice(["a", "b's", " ", "  ", "\n", "\t", "\u00a0", "7", "!"]) for _ in range(40)) for _ in range(300)]
+    docs = all_texts(spark, odd_dir).unionByName(documents(spark, spaced, first=20_000_000))
     found = by_id(bpe.encode_documents(docs, rank_file))
     for row in docs.collect():
         assert found[row.doc_id]["ids"] == library.encode_ordinary(row.text or ""), row.doc_id
