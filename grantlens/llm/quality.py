@@ -153,7 +153,7 @@ def train(documents: DataFrame, labels: DataFrame, training: Column, rows: int =
     """A model of ``labels.quality``, fitted on up to ``rows`` documents of each label."""
     sample = labelled_sample(documents, labels, "quality", training, rows)
     found = sample.select(feature_column()("text").alias("x"), "label").collect()
-    x = np.array([row.x for row in found]).reshape(len(found), -1)
+    x = np.array([row.x for row in found]) if found else np.zeros((0, 1))
     return fit(x, np.array([row.label for row in found], float))
 
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm import bpe, decontamination, licenses, line_rules, near_duplicates, quality, repeats, sharding, toxicity
+from grantlens.llm import (bpe, decontamination, language_model, licenses, line_rules, near_duplicates, quality, repeats,
+                           sharding, toxicity)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +57,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes that each document repeats from earlier ones, and a digest of those that stay."""
     cut = repeats.remove_repeats(_table(spark, tables_dir, "documents"))
     return cut.select("carried.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return language_model.score_documents(_table(spark, tables_dir, "documents"))

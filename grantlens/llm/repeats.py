@@ -4,8 +4,8 @@ Every text is parsed where a rolling hash triggers: of each 50-byte string, the
 with the smallest hash in it. Neighbouring 50-byte strings with the same trigger form a phrase.
 Equal text is cut into equal phrases wherever it stands, so the corpus shrinks to a dictionary
 of distinct phrases, ordered by trigger. A phrase that an earlier document has is removed whole.
-Only where the same trigger stands in different phrases, at the ends of shared passages, are the
-single 50-byte strings ordered and compared.
+Where the same trigger stands in different phrases and more than the trigger is shared, which is
+at the ends of shared passages, the single 50-byte strings are ordered and compared.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from grantlens.llm.text import Texts, hash_ranges, mix, prefix_sums, sliding_min
 
 SPAN_BYTES = 50
 TRIGGER_BYTES = 16
+#: Two different phrases with a common string and trigger share so many bytes before or after it.
+FLANK_BYTES = (SPAN_BYTES - TRIGGER_BYTES) // 2
 #: Bytes of text that are parsed together, and that one part of the dictionary stems from.
 CHUNK_BYTES = 2 << 20
 PART_BYTES = 20 << 20
@@ -38,6 +40,7 @@ class Parse(NamedTuple):
     sums: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    places: np.ndarray
     triggers: np.ndarray
     hashes: np.ndarray
     docs: np.ndarray
@@ -64,7 +67,7 @@ def parse(chunk: pa.Table) -> Parse:
     last = np.ones(count, bool)
     last[:-1] = new[1:] | ~inside[1:]
     ends = np.flatnonzero(last & inside) + 1
-    return Parse(texts, ids, sums, starts, ends, rolling[trigger[starts]],
+    return Parse(texts, ids, sums, starts, ends, trigger[starts], rolling[trigger[starts]],
                  hash_ranges(sums, starts, ends + SPAN_BYTES - 1),
                  ids[np.searchsorted(texts.offsets, starts, "right") - 1])
 
@@ -82,7 +85,8 @@ def pack(values: np.ndarray, size: int) -> bytes:
 
 
 def unpack(data: list[bytes], size: int) -> np.ndarray:
-    short = np.frombuffer(b"".join(data), np.uint8).reshape(-1, size)
+    short = np.frombuffer(b"".join(data), np.uint8)
+    short = short.reshape(len(short) // size, size)
     out = np.zeros((len(short), 8), np.uint8)
     out[:, 8 - size:] = short
     return out.view("<u8").ravel()
@@ -107,8 +111,9 @@ class Entries(NamedTuple):
         for name, of in zip(names.tolist(), np.split(order, first[1:])):
             yield name, Entries(*(column[of] for column in self))
 
-    def rows(self, chunk: int, n: int) -> pa.Table:
-        rows = [(name, chunk, pack(e.groups, 5), pack(e.members, 6), e.docs.tobytes()) for name, e in self.parts(n)]
+    def rows(self, chunk: int, n: int, member_bytes: int) -> pa.Table:
+        rows = [(name, chunk, pack(e.groups, 5), pack(e.members, member_bytes) if member_bytes else None,
+                 e.docs.tobytes()) for name, e in self.parts(n)]
         return pa.table(dict(zip(ENTRY_COLUMNS, zip(*rows) if rows else [[]] * 5)), ENTRY_TYPES)
 
 
@@ -124,11 +129,14 @@ def look_up(entries: pa.Table) -> pa.Table:
     """Order one part of the dictionary and answer each chunk.
 
     ``earlier`` numbers the entries that a smaller document has too, ``differing`` those that
-    are the first of their kind in a group of several kinds and documents.
+    are the first of their kind in a group of several kinds and documents. Without members,
+    each document is a kind of its own.
     """
     rows = entries.to_pydict()
     docs = np.frombuffer(b"".join(rows["docs"]), np.int64)
-    groups, members = unpack(rows["groups"], 5), unpack(rows["members"], 6)
+    groups = unpack(rows["groups"], 5)
+    size = sum(map(len, filter(None, rows["members"]))) // max(len(docs), 1)
+    members = unpack(rows["members"], size) if size else docs
     order = np.lexsort((docs, members, groups))
     g, m, d = groups[order], members[order], docs[order]
     new_group, new_member = np.ones(len(g), bool), np.ones(len(g), bool)
@@ -185,6 +193,35 @@ def phrase_states(parsed: Parse, found: pa.Table, n: int) -> np.ndarray:
     return np.where(repeated, 2, state[first_of])
 
 
+def flank_entries(parsed: Parse, state: np.ndarray) -> tuple[Entries, np.ndarray, np.ndarray, np.ndarray]:
+    """Triggers of phrases in state 1 with the bytes before and after them: those to look up, the
+    phrase of each, the first equal one, and whether two documents of the chunk have it."""
+    chosen = np.flatnonzero(state == 1)
+    at = parsed.places[chosen]
+    text = np.searchsorted(parsed.texts.offsets, at, "right") - 1
+    before = at - FLANK_BYTES >= parsed.texts.offsets[text]
+    after = at + TRIGGER_BYTES + FLANK_BYTES <= parsed.texts.offsets[text + 1]
+    phrase = np.concatenate([chosen[before], chosen[after]])
+    start = np.concatenate([at[before] - FLANK_BYTES, at[after]])
+    order = np.argsort(phrase, kind="stable")
+    phrase, start = phrase[order], start[order]
+    hashes, docs = hash_ranges(parsed.sums, start, start + TRIGGER_BYTES + FLANK_BYTES), parsed.docs[phrase]
+    first, first_of, repeated = once(hashes, docs)
+    shared = np.zeros(len(phrase), bool)
+    shared[first_of[repeated]] = True
+    return Entries(first, hashes[first], hashes[first], docs[first]), phrase, first_of, shared[first_of]
+
+
+def ends_of_passages(parsed: Parse, state: np.ndarray, found: pa.Table, n: int) -> np.ndarray:
+    """The phrase states, with state 1 only where another document shares more than the trigger."""
+    entries, phrase, first_of, shared = flank_entries(parsed, state)
+    own = np.zeros(len(phrase), np.uint8)
+    own[entries.places] = answers(entries, found, n)
+    keep = np.zeros(len(state), bool)
+    keep[phrase[shared | (own[first_of] > 0)]] = True
+    return np.where((state == 1) & ~keep, 0, state)
+
+
 def string_entries(parsed: Parse, state: np.ndarray) -> tuple[Entries, np.ndarray, np.ndarray, np.ndarray]:
     """50-byte strings of the phrases in state 1: those to look up, all their starts, and equal ones."""
     chosen = np.flatnonzero(state == 1)
@@ -196,13 +233,16 @@ def string_entries(parsed: Parse, state: np.ndarray) -> tuple[Entries, np.ndarra
     return Entries(first, hashes[first], mix(hashes[first]), docs[first]), starts, first_of, repeated
 
 
+def of_kind(found: pa.Table, kind: int) -> pa.Table:
+    return found.filter(pa.array(found.column("kind").to_numpy() == kind))
+
+
 def covered_bytes(parsed: Parse, found: pa.Table, n: int) -> np.ndarray:
     """Marks the bytes of a chunk that stand in a string of an earlier document."""
-    kind = found.column("kind").to_numpy()
-    state = phrase_states(parsed, found.filter(pa.array(kind == 0)), n)
+    state = ends_of_passages(parsed, phrase_states(parsed, of_kind(found, 0), n), of_kind(found, 1), n)
     entries, starts, first_of, repeated = string_entries(parsed, state)
     own = np.zeros(len(starts), np.uint8)
-    own[entries.places] = answers(entries, found.filter(pa.array(kind == 1)), n)
+    own[entries.places] = answers(entries, of_kind(found, 2), n)
     starts = starts[repeated | (own[first_of] == 2)] if len(starts) else starts
     change = np.zeros(len(parsed.texts.data) + 1, np.int32)
     whole = state == 2
@@ -232,15 +272,20 @@ def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -
     def ordered(chunk: pa.Table) -> pa.Table:
         return chunk.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
-    def phrases(chunk: pa.Table) -> pa.Table:
-        return phrase_entries(parse(ordered(chunk)))[0].rows(chunk.column("chunk")[0].as_py(), parts)
+    def entries_of(find, member_bytes: int):
+        """What chunks add to the dictionary, given what they have been answered so far."""
+        def entries(chunk: pa.Table, found: pa.Table) -> pa.Table:
+            if not len(chunk):
+                return pa.table([[]] * 5, schema=ENTRY_TYPES)
+            return find(parse(ordered(chunk)), found).rows(chunk.column("chunk")[0].as_py(), parts, member_bytes)
+        return entries
+
+    def flanks(parsed: Parse, found: pa.Table) -> Entries:
+        return flank_entries(parsed, phrase_states(parsed, found, parts))[0]
 
-    def strings(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        if not len(chunk):
-            return pa.table([[]] * 5, schema=ENTRY_TYPES)
-        parsed = parse(ordered(chunk))
-        entries = string_entries(parsed, phrase_states(parsed, found, parts))[0]
-        return entries.rows(chunk.column("chunk")[0].as_py(), parts)
+    def strings(parsed: Parse, found: pa.Table) -> Entries:
+        state = phrase_states(parsed, of_kind(found, 0), parts)
+        return string_entries(parsed, ends_of_passages(parsed, state, of_kind(found, 1), parts))[0]
 
     def cut(chunk: pa.Table, found: pa.Table) -> pa.Table:
         chunk = ordered(chunk)
@@ -259,10 +304,21 @@ def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -
                          "n_spans": count(begins), "kept": kept})
 
     by_chunk = texts.groupBy("chunk")
-    first = by_chunk.applyInArrow(phrases, ENTRY).groupBy("part").applyInArrow(look_up, FOUND)
-    second = (by_chunk.cogroup(first.groupBy("chunk")).applyInArrow(strings, ENTRY)
-              .groupBy("part").applyInArrow(look_up, FOUND))
-    found = first.withColumn("kind", F.lit(0)).union(second.withColumn("kind", F.lit(1)))
+    phrases = by_chunk.applyInArrow(
+        lambda chunk: phrase_entries(parse(ordered(chunk)))[0].rows(chunk.column("chunk")[0].as_py(), parts, 6), ENTRY)
+    found = phrases.groupBy("part").applyInArrow(look_up, FOUND).withColumn("kind", F.lit(0))
+    for kind, (find, member_bytes) in enumerate(((flanks, 0), (strings, 3)), 1):
+        entries = by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(entries_of(find, member_bytes), ENTRY)
+        found = found.union(entries.groupBy("part").applyInArrow(look_up, FOUND).withColumn("kind", F.lit(kind)))
     carried = documents.select(F.struct(*carry).alias("carried")).schema["carried"].dataType.simpleString()
     return by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(
         cut, f"carried {carried}, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def whole_characters():
+    """A function of a column of bytes: their text, without the parts of characters that were cut."""
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array([(data or b"").decode(errors="ignore") for data in column.to_pylist()], pa.string())
+
+    return decode
