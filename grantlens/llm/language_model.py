@@ -30,8 +30,10 @@ HASHED_ROWS = 2048
 FEATURE_STARTS = (0, GROUPS + 1, 2 * (GROUPS + 1), 3 * (GROUPS + 1), 3 * (GROUPS + 1) + HASHED_ROWS)
 FEATURE_ROWS = FEATURE_STARTS[-1] + HASHED_ROWS
 BATCH_TOKENS = 4096
+#: Bytes of text that are stored together as numbers.
+CHUNK_BYTES = 1 << 20
 #: Chunks whose distinct tokens make up about one part of the vocabulary.
-CHUNKS_PER_PART = 24
+CHUNKS_PER_PART = 32
 #: Feature rows that are averaged together.
 BLOCK_ROWS = 256
 
@@ -90,7 +92,7 @@ def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
         at = 0
-        for texts in Texts.of(batch.column("text")).blocks():
+        for texts in Texts.of(batch.column("text")).blocks(CHUNK_BYTES):
             found = tokenize(texts)
             ids, held = (batch.column(name).slice(at, len(texts)) for name in ("doc_id", "held_out"))
             trained = np.repeat(~held.to_numpy(zero_copy_only=False).astype(bool), np.diff(found.first))

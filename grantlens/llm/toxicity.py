@@ -128,7 +128,7 @@ def fit(texts: Texts, toxic: np.ndarray) -> ChainModel:
     return model._replace(**calibrate(evidence(model.word_probabilities(words, features), words), toxic))
 
 
-def fit_words(words: Words, features: np.ndarray, toxic: np.ndarray, steps: int = 60, row: int = 32, seed: int = 7) -> ChainModel:
+def fit_words(words: Words, features: np.ndarray, toxic: np.ndarray, steps: int = 40, row: int = 32, seed: int = 7) -> ChainModel:
     """Fit by gradient steps on rows of labelled words: all with a toxic one, and some others."""
     truth = label_words(words, features, toxic)
     starts = np.concatenate([np.arange(a, b, row) for a, b in zip(words.first, words.first[1:])] or [np.zeros(0, int)])
@@ -137,7 +137,7 @@ def fit_words(words: Words, features: np.ndarray, toxic: np.ndarray, steps: int
     positive = count[stops] > count[starts]
     rng = np.random.default_rng(seed)
     others = np.flatnonzero(~positive)
-    keep = np.concatenate([np.flatnonzero(positive), rng.permutation(others)[:max(2000, 4 * positive.sum())]])
+    keep = np.concatenate([np.flatnonzero(positive), rng.permutation(others)[:max(2000, positive.sum())]])
     model = ChainModel(np.zeros(1 << FEATURE_BITS, np.float32), -4.0, np.zeros((2, 2)), 1.0, 0.0)
     if not positive.any():
         return model
