@@ -19,7 +19,7 @@ from grantlens.llm.text import (ALNUM, LOWER, Texts, Words, combine, find_words,
                                 struct_array, sums_by_text)
 
 #: Labelled documents of each label that a model is fitted on, and the bytes one may have.
-SAMPLE_ROWS = 2500
+SAMPLE_ROWS = 1500
 SAMPLE_TEXT_BYTES = 20_000
 FEATURE_BITS = 22
 PREFIXES = (4, 5, 6)
