@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encodings of pieces that a worker keeps at least.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 80_000
 #: Bytes beyond which a piece is not kept, and is encoded prefix by prefix from its start.
 LONG_PIECE = 200
 #: Pairs of tokens that a worker keeps as fitting or not.
-KNOWN_PAIRS = 1_000_000
+KNOWN_PAIRS = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
