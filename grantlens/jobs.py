@@ -419,7 +419,7 @@ def answer_questions(spark, tables_dir, out: str | None = None) -> DataFrame:
     questions_df = table(spark, tables_dir, "questions")
     out = out or new_folder(spark, "answers")
     scratch = Scratch()
-    write_answers(answer_question_table(spark, questions_df, tables_dir, scratch),
+    write_answers(questions_df, answer_question_table(spark, questions_df, tables_dir, scratch),
                   invalid_questions(questions_df), out)
     scratch.remove(spark)
     return read_answers(spark, out)
@@ -438,7 +438,7 @@ def answer_dashboard_questions(spark, tables_dir, out: str | None = None) -> Dat
     questions_df = table(spark, tables_dir, "questions")
     out = out or new_folder(spark, "dashboard-answers")
     scratch = Scratch()
-    write_answers(answer(questions_df, facet_table(spark, tables_dir), wh.fact, wh.projects,
+    write_answers(questions_df, answer(questions_df, facet_table(spark, tables_dir), wh.fact, wh.projects,
                          scratch),
                   invalid_questions(questions_df), out)
     scratch.remove(spark)

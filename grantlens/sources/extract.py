@@ -8,6 +8,8 @@ hold quoted line breaks. Every column is read as a string and typed later by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,31 +42,37 @@ def project_raw(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _csv_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The CSV files under ``path``, those with equal headers read together."""
+    lines = (spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line")))
+    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in headers.collect():
+        files.setdefault(row["header"].rstrip("\r"), []).append(row["file"])
+    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "inferSchema": False,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "mode": "FAILFAST"}
+    return [spark.read.options(**options).csv(same) for same in files.values()]
+
+
 def read_raw_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The extract exactly as delivered: every cell as text, padding and tokens kept.
 
-    ``fmt`` is ``parquet`` or ``csv``. CSV files need a header row; quoted values
-    may span lines. A missing path raises Spark's path error, a missing column
-    ``ValueError``.
+    ``fmt`` is ``parquet`` or ``csv``. CSV files need a header row each, whose columns may
+    come in any order; quoted values may span lines. A missing path raises Spark's path error, a
+    column missing from any file ``ValueError``.
     """
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        parts = [spark.read.parquet(path)]
     elif fmt == "csv":
-        df = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("inferSchema", False)
-            .option("mode", "FAILFAST")
-            .csv(path)
-        )
+        parts = _csv_by_header(spark, path)
     else:
         raise ValueError(f"unsupported extract format {fmt!r}")
-    _require_columns(df.columns, path)
-    return project_raw(df)
+    if not parts:
+        _require_columns([], path)
+    for part in parts:
+        _require_columns(part.columns, path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(project_raw, parts))
 
 
 def apply_null_tokens(raw: DataFrame, null_tokens=NULL_TOKENS) -> DataFrame:
