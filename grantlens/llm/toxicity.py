@@ -7,6 +7,7 @@ add up to the document's score, and the probable words are reported by their pla
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -110,14 +111,15 @@ def label_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.nda
     of, feature = once // n, once % n
     inside = np.bincount(feature[toxic[of]], minlength=n)
     outside = np.bincount(feature[~toxic[of]], minlength=n)
-    ratio = (inside / max(toxic.sum(), 1)) / ((outside + 0.2) / max((~toxic).sum(), 1))
+    ratio = (inside / max(toxic.sum(), 1)) / ((outside + 1) / max((~toxic).sum(), 1))
     marks = (inside >= max(3, 0.02 * toxic.sum())) & (ratio >= 20)
     return marks[features].any(1) & toxic[owner]
 
 
 def fit(texts: Texts, toxic: np.ndarray) -> ChainModel:
-    """Fit words on four texts of five, and document scores on the fifth, whose words are new."""
+    """Fit words on all texts; document scores by words fitted on four texts of five, on the fifth."""
     words, features = word_features(texts)
+    whole = fit_words(words, features, toxic)
     owner, new = owners(words.first), np.arange(len(toxic)) % 5 == 4
     parts = []
     for part in (~new, new):
@@ -125,7 +127,7 @@ def fit(texts: Texts, toxic: np.ndarray) -> ChainModel:
         parts.append((words._replace(first=np.concatenate([[0], np.cumsum(counts)])), features[part[owner]], toxic[part]))
     model = fit_words(*parts[0])
     words, features, toxic = parts[1]
-    return model._replace(**calibrate(evidence(model.word_probabilities(words, features), words), toxic))
+    return whole._replace(**calibrate(evidence(model.word_probabilities(words, features), words), toxic))
 
 
 def fit_words(words: Words, features: np.ndarray, toxic: np.ndarray, steps: int = 40, row: int = 32, seed: int = 7) -> ChainModel:
@@ -188,6 +190,7 @@ def train(documents: DataFrame, labels: DataFrame, training: Column, rows: int =
     """
     short = documents.filter(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
     found = labelled_sample(short, labels, "toxic", training, rows).distinct().collect()
+    found.sort(key=lambda row: zlib.crc32(row.text.encode()))
     return fit(Texts.of(pa.array([row.text for row in found], pa.string())), np.array([row.label for row in found], bool))
 
 
