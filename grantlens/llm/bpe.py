@@ -10,10 +10,12 @@ from __future__ import annotations
 import base64
 import re
 import uuid
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,11 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encodings of pieces that a worker keeps at least.
-CACHED_PIECES = 80_000
+CACHED_PIECES = 120_000
 #: Bytes beyond which a piece is not kept, and is encoded prefix by prefix from its start.
 LONG_PIECE = 200
+#: Bytes of text of which the distinct pieces are encoded together.
+BLOCK_BYTES = 8 << 20
 #: Pairs of tokens that a worker keeps as fitting or not.
 KNOWN_PAIRS = 250_000
 
@@ -45,25 +49,55 @@ class Vocabulary:
         self.sizes = {rank: len(token) for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.known: dict[tuple[int, int], bool] = {}
+        self.made_of: dict[int, tuple[int, int] | None] = {}
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """The definition of the encoding: merge the lowest-ranked neighbours, the first on ties."""
+    def merge(self, data: bytes, fewest: int = 1) -> list[bytes]:
+        """The definition of the encoding: merge the lowest-ranked neighbours, the first on ties.
+
+        Merging ends early once only ``fewest`` parts are left.
+        """
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > fewest:
             rank, i = min((self.ranks.get(parts[j] + parts[j + 1], len(self.ranks)), j) for j in range(len(parts) - 1))
             if rank == len(self.ranks):
                 break
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens whose merge makes this one; none for a single byte."""
+        if token not in self.made_of:
+            parts = self.merge(self.tokens[token], 2)
+            self.made_of[token] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
+        return self.made_of[token]
+
     def fits(self, left: int, right: int) -> bool:
         """Whether ``right`` can follow ``left`` in an encoding (-1: nothing comes before)."""
         if len(self.known) > KNOWN_PAIRS:
             self.known.clear()
-        parts = ([self.tokens[left]] if left >= 0 else []) + [self.tokens[right]]
-        fits = self.known[left, right] = self.merge(b"".join(parts)) == parts
+        fits = self.known[left, right] = left < 0 or self.stay_apart(left, right)
         return fits
 
+    def stay_apart(self, left: int, right: int) -> bool:
+        """Whether no merge joins the bytes on both sides of the border between two tokens.
+
+        The merges that made the tokens are undone, the latest first. At every step the two parts
+        at the border would have merged if their joint token ranks before the merge last undone.
+        """
+        undone = len(self.ranks)
+        while True:
+            joined = self.ranks.get(self.tokens[left] + self.tokens[right])
+            if joined is not None and joined < undone:
+                return False
+            of_left, of_right = self.halves(left), self.halves(right)
+            if of_left and (left > right or not of_right):
+                undone, left = left, of_left[1]
+            elif of_right:
+                # On a tie of ranks the merge further left comes first.
+                undone, right = right + 1, of_right[0]
+            else:
+                return True
+
 
 def last_token(vocabulary: Vocabulary, data: bytes, last: list[int | None], end: int) -> int:
     """Last token of the encoding of ``data[:end]``, stored in ``last`` with those it depends on."""
@@ -163,14 +197,36 @@ class Encoder(dict):
         return tuple(read_back(self.vocabulary, data, [-1] + [None] * len(data)))
 
     def encode(self, text: str) -> list[int]:
-        """Token ids of a text. Pieces begin at spaces, where the pattern begins a match anyway."""
+        """Token ids of a text."""
+        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+
+    def encode_column(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of texts without nulls, one after another, and the number that each text has.
+
+        Texts are cut at spaces, where the pattern begins a match anyway, and every distinct piece
+        of the column is encoded once. Texts with joined spaces are encoded whole.
+        """
         if len(self) > CACHED_PIECES:
             self.older = dict(self)
             self.clear()
-        if not self.cuts_at_spaces or _JOINED_SPACE.search(text):
-            return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
-        first, *others = text.split(" ")
-        return [*self[first], *chain.from_iterable(map(self.__getitem__, map(" ".__add__, others)))]
+        whole = [not self.cuts_at_spaces or _JOINED_SPACE.search(text) is not None for text in column.to_pylist()]
+        cut = pc.split_pattern(pc.if_else(pa.array(whole, pa.bool_()), "", column), " ")
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
+        pieces = cut.flatten().dictionary_encode()
+        distinct = [self[" " + piece] for piece in pieces.dictionary.to_pylist()]
+        # The first piece of a text has no space before it, so each text has its own entry for it.
+        entry = pieces.indices.to_numpy().astype(np.int64)
+        firsts = pieces.dictionary.take(pieces.indices.take(pa.array(bounds[:-1]))).to_pylist()
+        entry[bounds[:-1]] = len(distinct) + np.arange(len(column))
+        distinct += [self.encode(column[i].as_py()) if whole[i] else self[first] for i, first in enumerate(firsts)]
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        ids = np.fromiter(chain.from_iterable(distinct), np.int32, int(sizes.sum()))
+        count = sizes[entry]
+        ends = np.concatenate([[0], np.cumsum(count)])
+        shift = (np.cumsum(sizes) - sizes)[entry] - ends[:-1]
+        place = np.repeat(shift.astype(np.int32), count)
+        place += np.arange(ends[-1], dtype=np.int32)
+        return ids[place], np.diff(ends[bounds])
 
 
 #: What a worker keeps between batches and tasks: the encoder or decoder of the last vocabulary.
@@ -190,6 +246,17 @@ def _list_bounds(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
 
 
+def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Slices of a column of texts that hold about ``size`` bytes each (a longer text stands alone)."""
+    ends = np.cumsum(pc.binary_length(column).to_numpy())
+    first = 0
+    while first < len(column):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield column.slice(first, last - first)
+        first = last
+
+
 def token_ids(ranks: dict[bytes, int], pattern: str = PATTERN):
     """A function of a text column: its token ids. Null counts as empty and has none."""
     shared, key = SparkSession.active().sparkContext.broadcast(ranks), uuid.uuid4().hex
@@ -197,9 +264,12 @@ def token_ids(ranks: dict[bytes, int], pattern: str = PATTERN):
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         encoder = _keep("encoder", shared, key, lambda r: Encoder(r, pattern))
-        rows = [np.array(encoder.encode(text or ""), np.int32) for text in column.to_pylist()]
-        offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(rows) if rows else np.zeros(0, np.int32))
+        column = column.cast(pa.large_string()).fill_null("")
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for block in blocks(column):
+            for found, part in zip((ids, counts), encoder.encode_column(block)):
+                found.append(part)
+        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), np.concatenate(ids))
 
     return encode
 

@@ -1,6 +1,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -30,6 +31,24 @@ def test_ids_equal_the_public_library_and_decode_to_the_text(spark, odd_dir, ran
     assert bpe.encode_documents(docs.limit(0), rank_file).count() == 0
 
 
+def test_pairs_that_fit_are_those_that_merging_keeps(ranks):
+    vocabulary, rng = bpe.Vocabulary(ranks), random.Random(4)
+    kept = 0
+    for _ in range(20_000):
+        left, right = (rng.randrange(rng.choice([300, 3000, len(ranks)])) for _ in range(2))
+        parts = [vocabulary.tokens[left], vocabulary.tokens[right]]
+        assert vocabulary.fits(left, right) == (vocabulary.merge(b"".join(parts)) == parts), parts
+        kept += vocabulary.fits(left, right)
+    assert 100 < kept < 19_900
+
+
+def test_blocks_hold_every_text_once():
+    texts = ["ab", "", "c" * 50, "d", "", "efg", ""]
+    for size in (1, 3, 10, 100):
+        assert [x for b in bpe.blocks(pa.array(texts), size) for x in b.to_pylist()] == texts
+    assert list(bpe.blocks(pa.array([], pa.string()))) == []
+
+
 def test_appends_and_edits_equal_encoding_anew(ranks):
     vocabulary, rng = bpe.Vocabulary(ranks), random.Random(5)
     letters = "abcdeéñthinger "
