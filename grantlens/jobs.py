@@ -3,8 +3,9 @@
 A tables folder holds ``grant_rows.parquet`` (the raw extract) and the request
 and lookup tables (``questions``, ``chart_requests``, ``project_lookups``,
 ``saved_filters``, ``gazetteer``, ``country_aliases``). Report jobs run against
-a warehouse published from ``grant_rows`` under the session's shared folder;
-within one Spark application each tables folder is built once and reused.
+a warehouse published from ``grant_rows``, which later applications open as well.
+It is rebuilt only when the extract has changed. ``spark.grantlens.warehouse.dir``
+names the folder that holds the warehouses (default: ``warehouses`` in the shared folder).
 
 Every job takes ``(spark, tables_dir)`` plus keyword parameters with the
 defaults a dashboard opens with: the unset filter, the standard limits and
@@ -13,7 +14,7 @@ groupings.
 
 from __future__ import annotations
 
-import os
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,10 @@ from grantlens.operators.clean import fact_table, sdg_bridge
 from grantlens.operators.projects import matching_projects, matching_sector_rows, \
     project_amounts
 from grantlens.plans import dashboard
-from grantlens.session import new_folder
+from grantlens.session import new_folder, shared_dir
 from grantlens.sources import export
 from grantlens.sources.extract import read_extract, read_raw_lines
-from grantlens.sources.warehouse import Warehouse, build_warehouse as publish, open_warehouse
+from grantlens.sources.warehouse import Warehouse, build_warehouse as publish, current_warehouse
 
 UNSET = Filter()
 
@@ -35,8 +36,6 @@ UNSET = Filter()
 FLAGSHIP_FILTER = Filter(recipient_countries=("India",), search_text="infectious disease",
                          metric="disbursements")
 
-_BUILT: dict[tuple[str, str], str] = {}
-
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -46,14 +45,15 @@ def extract_path(tables_dir: str) -> str:
     return f"{tables_dir}/grant_rows.parquet"
 
 
+def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting folder of the warehouse that belongs to a tables folder."""
+    parent = spark.conf.get("spark.grantlens.warehouse.dir", None) or f"{shared_dir(spark)}/warehouses"
+    return f"{parent.rstrip('/')}/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse published from this tables folder, built on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
-    if key not in _BUILT:
-        root = new_folder(spark, "warehouse")
-        publish(spark, extract_path(tables_dir), root).collect()
-        _BUILT[key] = root
-    return open_warehouse(spark, _BUILT[key])
+    """The warehouse of this tables folder, built on first use or after a change of the extract."""
+    return current_warehouse(spark, extract_path(tables_dir), warehouse_root(spark, tables_dir))
 
 
 def facet_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,11 +73,8 @@ def project_amounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish a fresh warehouse and return its headline row."""
-    root = new_folder(spark, "warehouse")
-    row = publish(spark, extract_path(tables_dir), root)
-    _BUILT[(spark.sparkContext.applicationId, os.path.abspath(tables_dir))] = root
-    return row
+    """Publish a new warehouse in place of the earlier one and return its headline row."""
+    return publish(spark, extract_path(tables_dir), warehouse_root(spark, tables_dir))
 
 
 def validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,3 +62,9 @@ def stored(df: DataFrame, prefix: str, scratch: Scratch | None = None) -> DataFr
     if scratch is not None:
         scratch.paths.append(path)
     return df.sparkSession.read.parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` partitioned by ``columns``, replacing only the partitions it has rows for."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))

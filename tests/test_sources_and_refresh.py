@@ -16,8 +16,10 @@ from grantlens.operators.changes import refresh_change_report
 from grantlens.operators.clean import fact_table
 from grantlens.operators.projects import project_amounts
 from grantlens.schema import EXTRACT_COLUMNS, FACT
-from grantlens.sources.extract import read_extract
-from grantlens.sources.warehouse import build_warehouse, open_warehouse
+from grantlens.sources.extract import apply_null_tokens, project_raw, read_extract
+from grantlens.sources import warehouse as warehouse_tables
+from grantlens.sources.warehouse import build_warehouse, current_warehouse, ensure_warehouse, open_warehouse
+from grantlens.streaming import refresh
 from grantlens.streaming.refresh import WarehouseRefresher, current_fact, current_projects
 
 from .helpers import rows_of
@@ -85,7 +87,6 @@ LINES = [
 
 
 def test_change_report_matches_brute_force(spark):
-    from grantlens.sources.extract import apply_null_tokens, project_raw
     raw = apply_null_tokens(project_raw(_lines(spark, LINES)))
     report = {r.project_key: r for r in refresh_change_report(raw, datetime(2023, 7, 1)).collect()}
     old = {r.project_key: r for r in project_amounts(fact_table(
@@ -133,13 +134,36 @@ def test_replayed_refresh_batches_count_once(spark):
     refresher(batches[0].drop("received_at"), 0)
     refresher(batches[1].drop("received_at"), 1)
     refresher(batches[1].drop("received_at"), 1)
-    from grantlens.sources.extract import apply_null_tokens, project_raw
     whole = apply_null_tokens(project_raw(_lines(spark, LINES)))
     want_fact = fact_table(whole)
     assert rows_of(current_fact(spark, state)) == rows_of(want_fact)
     assert rows_of(current_projects(spark, state)) == rows_of(project_amounts(want_fact))
 
 
+def test_a_project_write_cut_short_loses_nothing(spark, monkeypatch):
+    """The second batch stops before its projects are written, and is then replayed."""
+    state = tempfile.mkdtemp(prefix="grantlens-refresh-")
+    refresher = WarehouseRefresher(state)
+    refresher(_lines(spark, LINES[:4]).drop("received_at"), 0)
+    before = rows_of(current_projects(spark, state))
+    write = refresh.replace_partitions
+
+    def stop_at_projects(df, path, *columns):
+        if path == refresher.projects_path:
+            raise OSError("stopped")
+        write(df, path, *columns)
+
+    monkeypatch.setattr(refresh, "replace_partitions", stop_at_projects)
+    with pytest.raises(OSError):
+        refresher(_lines(spark, LINES[4:]).drop("received_at"), 1)
+    monkeypatch.undo()
+    stored_projects = spark.read.parquet(refresher.projects_path)
+    assert stored_projects.count() == len(before)
+    refresher(_lines(spark, LINES[4:]).drop("received_at"), 1)
+    whole = apply_null_tokens(project_raw(_lines(spark, LINES)))
+    assert rows_of(current_projects(spark, state)) == rows_of(project_amounts(fact_table(whole)))
+
+
 def test_null_tokens_are_a_parameter(spark):
     folder = tempfile.mkdtemp(prefix="grantlens-csv-")
     header = ["line_no", *EXTRACT_COLUMNS]
@@ -151,3 +175,33 @@ def test_null_tokens_are_a_parameter(spark):
     custom = read_extract(spark, folder, fmt="csv", null_tokens=["", "unknown"]).first()
     assert (default.row_id, default.year) == (None, "unknown")
     assert (custom.row_id, custom.year) == ("NA", None)
+
+
+def test_a_warehouse_is_rebuilt_only_for_other_lines(spark):
+    folder = tempfile.mkdtemp(prefix="grantlens-lasting-")
+    extract, root = f"{folder}/extract.parquet", f"{folder}/warehouse"
+    _lines(spark, LINES[:5]).write.parquet(extract)
+    first = current_warehouse(spark, extract, root)
+    assert current_warehouse(spark, extract, root).path == first.path
+    # The same lines in other files and another order, then the same ones with a repeat.
+    _lines(spark, LINES[:5][::-1]).repartition(3).write.mode("overwrite").parquet(extract)
+    assert current_warehouse(spark, extract, root).path == first.path
+    _lines(spark, LINES[4:5]).write.mode("append").parquet(extract)
+    changed = current_warehouse(spark, extract, root)
+    assert changed.path != first.path
+    assert (first.fact.count(), changed.fact.count()) == (5, 6)
+
+
+def test_an_interrupted_build_leaves_the_earlier_warehouse(spark, monkeypatch):
+    root = os.path.join(tempfile.mkdtemp(prefix="grantlens-lasting-"), "warehouse")
+    first, rebuilt = ensure_warehouse(spark, project_raw(_lines(spark, LINES[:3])), root)
+    assert rebuilt
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(warehouse_tables, "write_projects", stop)
+    with pytest.raises(OSError):
+        ensure_warehouse(spark, project_raw(_lines(spark, LINES)), root)
+    assert open_warehouse(spark, root).path == first.path
+    assert open_warehouse(spark, root).fact.count() == 3
