@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Encodings of pieces that a worker keeps at least.
-CACHED_PIECES = 120_000
+CACHED_PIECES = 80_000
 #: Bytes beyond which a piece is not kept, and is encoded prefix by prefix from its start.
 LONG_PIECE = 200
 #: Bytes of text of which the distinct pieces are encoded together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: Pairs of tokens that a worker keeps as fitting or not.
 KNOWN_PAIRS = 250_000
 
@@ -269,6 +269,7 @@ def token_ids(ranks: dict[bytes, int], pattern: str = PATTERN):
         for block in blocks(column):
             for found, part in zip((ids, counts), encoder.encode_column(block)):
                 found.append(part)
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), np.concatenate(ids))
 
     return encode
