@@ -3,7 +3,8 @@
 A document is the set of its distinct 4-word shingles. Every hash function orders all shingles;
 both the first and the last of a document's shingles in that order are kept, so half the
 functions give a whole signature. Documents that agree in a band of the signature are compared
-on their full sets, and linked documents are joined to groups.
+on their full sets, and linked documents are joined to groups. A band is first compared with two
+of its documents only; links that this leaves out are found by the rarest shingles.
 """
 
 from __future__ import annotations
@@ -86,6 +87,21 @@ def signed_text():
     return sign
 
 
+def shingles():
+    """A function of a text column: the distinct shingle hashes of each text."""
+    @F.arrow_udf("array<long>")
+    def find(column: pa.Array) -> pa.Array:
+        found, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for texts in Texts.of(column).blocks():
+            values, first = shingle_sets(texts)
+            found.append(values.view(np.int64))
+            sizes.append(np.diff(first))
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(found))
+
+    return find
+
+
 def similar_texts():
     """A function of two text columns: whether their full shingle sets are similar enough."""
     @F.arrow_udf("boolean")
@@ -126,12 +142,60 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
+def similar_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs of documents (a, b) whose full sets are similar enough."""
+    texts = documents.select("doc_id", "text")
+    return (pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
+            .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
+            .filter(similar_texts()("text_a", "text_b")).drop("text_a", "text_b"))
+
+
+def rarest_shingles(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rarest shingles of every node (node, component): as many as a similar set can't all lack.
+
+    All sets are ordered alike, by how many nodes have a shingle. ``size`` is the size of a
+    node's set, ``most`` the size of the largest set that can be similar if this shingle is the
+    first that both have. Shingles of one node only are left out.
+    """
+    rows = (documents.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
+            .select(F.col("doc_id").alias("node"), "component", F.explode(shingles()("text")).alias("shingle")))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("having")).filter("having > 1")
+    ordered = (rows.join(common, "shingle", "left").groupBy("node", "component")
+               .agg(F.array_sort(F.collect_set(F.struct(F.coalesce("having", F.lit(1)).alias("having"), "shingle"))).alias("all"))
+               .withColumn("size", F.size("all")))
+    first = F.slice("all", F.lit(1), F.expr(f"int({100 - SHARED_PERCENT} * size div 100) + 1"))
+    most = F.expr(f"int({100 + SHARED_PERCENT} * (size - place) div {SHARED_PERCENT}) - size").alias("most")
+    return (ordered.select("node", "component", "size", F.posexplode(first).alias("place", "one"))
+            .filter("one.having > 1").select("node", "component", "size", most, "one.shingle"))
+
+
+def links_between(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Components (a, b) that a pair of similar nodes (node, component) links.
+
+    The first shingle that two similar sets have in common leaves enough others behind it in both.
+    Nodes meet other components before they meet the nodes in these, so pairs within a
+    component are never formed, however many of its nodes share a shingle.
+    """
+    rare = stored(rarest_shingles(documents, nodes), "rare-shingles")
+    side = lambda rows, name: rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("component", "node", "size", "most")))
+    small, large = side(rare.filter("most >= size"), "a"), side(rare, "b")
+    others = large.groupBy("shingle", "component_b").agg(
+        F.min("size_b").alias("smallest"), F.max("size_b").alias("largest"), F.max("most_b").alias("reach"))
+    met = small.join(others, "shingle").filter(
+        "component_a != component_b and size_a <= least(largest, reach) and smallest <= most_a")
+    pairs = (met.join(large, ["shingle", "component_b"])
+             .filter("struct(size_a, node_a) < struct(size_b, node_b) and size_b <= most_a and size_a <= most_b")
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "component_a", "component_b").distinct())
+    return similar_pairs(pairs, documents).select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+
+
 def linked_groups(documents: DataFrame) -> DataFrame:
     """The group of every document: doc_id, n_shingles, component_id and kept; one row each.
 
     Equal sets are first made one. In every band, all that agree are compared with the smallest
-    and the largest id among them, not with each other; a group forms through these and over
-    all bands. Texts without words stay alone. Rows that repeat a doc_id count as one document.
+    and the largest id among them. Where the others still are in several groups, similar ones
+    are then found among these. Texts without words stay alone. Rows that repeat a doc_id count
+    as one document.
     """
     signed = stored(documents.select("doc_id", signed_text()("text").alias("s")).select("doc_id", "s.*"), "signatures")
     sets = signed.filter("set_key is not null").groupBy("set_key").agg(
@@ -140,13 +204,16 @@ def linked_groups(documents: DataFrame) -> DataFrame:
     ends = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     pairs = (banded.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("end"))
              .filter("node != end").select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
-    texts = documents.select("doc_id", "text")
-    links = (pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
-             .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-             .filter(similar_texts()("text_a", "text_b")).select("a", "b"))
-    groups = connected(stored(links, "links"))
-    nodes = sets.select("set_key", "node").join(groups, "node", "left").select(
-        "set_key", F.coalesce("component", "node").alias("component"))
+    groups = connected(stored(similar_pairs(pairs, documents), "links"))
+    between = (banded.join(ends, "band").filter("low < node and node < high").join(groups, "node", "left")
+               .select("band", "node", F.coalesce("component", "node").alias("component")))
+    several = between.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    apart = stored(between.join(several, "band", "left_semi").select("node", "component").distinct(), "apart")
+    merged = connected(stored(links_between(documents, apart), "links")).select(
+        F.col("node").alias("component"), F.col("component").alias("whole"))
+    nodes = (sets.select("set_key", "node").join(groups, "node", "left")
+             .select("set_key", F.coalesce("component", "node").alias("component")).join(merged, "component", "left")
+             .select("set_key", F.coalesce("whole", "component").alias("component")))
     return signed.join(nodes, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))

@@ -58,6 +58,18 @@ def test_chains_of_edits_and_short_texts(spark):
     assert linked_groups(documents(spark, [])).count() == 0
 
 
+def variants(n):
+    """Made-up texts that change five of 50 phrases of one text, each in its own way; the middle two change only one."""
+    rng = random.Random(1)
+    changed = [rng.sample(range(0, 50, 2), 1 if i in (n // 2, n // 2 + 1) else 5) for i in range(n)]
+    return [" ".join(f"p{k}w{j}" + f"v{i}" * (k in own) for k in range(50) for j in range(6)) for i, own in enumerate(changed)]
+
+
+def test_a_similar_pair_amid_many_less_similar_variants(spark):
+    found = check(documents(spark, variants(60)))
+    assert [i for i, (_, _, kept) in found.items() if not kept] == [32]
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(1, 90)]
