@@ -17,6 +17,8 @@ from grantlens.llm.labelled import fold
 from grantlens.session import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Words in a row that near duplicates are compared by.
+SHINGLE_WORDS = 5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,7 +31,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    kept = near_duplicates.linked_groups(docs).filter("kept or doc_id is null").select("doc_id").distinct()
+    groups = near_duplicates.linked_groups(docs, SHINGLE_WORDS)
+    kept = groups.filter("kept or doc_id is null").select("doc_id").distinct()
     return docs.select(*COLUMNS).alias("d").join(
         kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
 

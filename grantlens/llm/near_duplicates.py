@@ -1,6 +1,6 @@
 """Near-duplicate documents by min-max hashing.
 
-A document is the set of its distinct 4-word shingles. Every hash function orders all shingles;
+A document is the set of its distinct shingles, of four words each unless asked otherwise. Every hash function orders all shingles;
 both the first and the last of a document's shingles in that order are kept, so half the
 functions give a whole signature. Documents that agree in a band of the signature are compared
 on their full sets, and linked documents are joined to groups. A band is first compared with two
@@ -27,17 +27,17 @@ FUNCTIONS = 2 * BANDS
 SHARED_PERCENT = 80
 
 
-def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes, text by text, and the range that each text has.
+def shingle_sets(texts: Texts, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of the shingles of ``size`` words, text by text, and the range that each text has.
 
     A text of fewer words than a shingle has its whole sequence as the only one.
     """
     data = LOWER[texts.data]
     words = find_words(Texts(data, texts.offsets), NOT_SPACE)
     hashes, owner = hash_words(data, words), owners(words.first)
-    runs = grams(hashes, SHINGLE_WORDS)
-    inside = np.flatnonzero(owner[:len(runs)] == owner[SHINGLE_WORDS - 1:]) if len(runs) else np.zeros(0, np.int64)
-    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE_WORDS))
+    runs = grams(hashes, size)
+    inside = np.flatnonzero(owner[:len(runs)] == owner[size - 1:]) if len(runs) else np.zeros(0, np.int64)
+    short = np.flatnonzero((words.counts > 0) & (words.counts < size))
     whole = hash_ranges(prefix_sums(hashes), words.first[short], words.first[short + 1])
     text, values = np.concatenate([owner[inside], short]), np.concatenate([runs[inside], whole])
     order = np.lexsort((values, text))
@@ -59,7 +59,7 @@ def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
                      for b in range(BANDS)])
 
 
-def signed_text():
+def signed_text(shingle_words: int):
     """A function of a text column: the size of its set, a key that equal sets share, and its bands.
 
     Texts without words have neither key nor bands.
@@ -68,7 +68,7 @@ def signed_text():
     def sign(column: pa.Array) -> pa.Array:
         sizes, keys, bands = [np.zeros(0, np.int64)], [], [np.zeros((0, BANDS), np.int64)]
         for texts in Texts.of(column).blocks():
-            values, first = shingle_sets(texts)
+            values, first = shingle_sets(texts, shingle_words)
             count = np.diff(first)
             sizes.append(count)
             full = np.flatnonzero(count)
@@ -87,13 +87,13 @@ def signed_text():
     return sign
 
 
-def shingles():
+def shingles(shingle_words: int):
     """A function of a text column: the distinct shingle hashes of each text."""
     @F.arrow_udf("array<long>")
     def find(column: pa.Array) -> pa.Array:
         found, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for texts in Texts.of(column).blocks():
-            values, first = shingle_sets(texts)
+            values, first = shingle_sets(texts, shingle_words)
             found.append(values.view(np.int64))
             sizes.append(np.diff(first))
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
@@ -102,13 +102,13 @@ def shingles():
     return find
 
 
-def similar_texts():
+def similar_texts(shingle_words: int):
     """A function of two text columns: whether their full shingle sets are similar enough."""
     @F.arrow_udf("boolean")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for i in range(0, len(left), 200):
-            sets = [shingle_sets(Texts.of(side.slice(i, 200))) for side in (left, right)]
+            sets = [shingle_sets(Texts.of(side.slice(i, 200)), shingle_words) for side in (left, right)]
             keys = [combine([values, owners(first).astype(np.uint64)]) for values, first in sets]
             shared = np.bincount(owners(sets[0][1])[np.isin(keys[0], keys[1])], minlength=len(sets[0][1]) - 1)
             union = np.diff(sets[0][1]) + np.diff(sets[1][1]) - shared
@@ -142,15 +142,15 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
-def similar_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs of documents (a, b) whose full sets are similar enough."""
     texts = documents.select("doc_id", "text")
     return (pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
             .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
-            .filter(similar_texts()("text_a", "text_b")).drop("text_a", "text_b"))
+            .filter(similar_texts(shingle_words)("text_a", "text_b")).drop("text_a", "text_b"))
 
 
-def rarest_shingles(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def rarest_shingles(documents: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """The rarest shingles of every node (node, component): as many as a similar set can't all lack.
 
     All sets are ordered alike, by how many nodes have a shingle. ``size`` is the size of a
@@ -158,7 +158,7 @@ def rarest_shingles(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     first that both have. Shingles of one node only are left out.
     """
     rows = (documents.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
-            .select(F.col("doc_id").alias("node"), "component", F.explode(shingles()("text")).alias("shingle")))
+            .select(F.col("doc_id").alias("node"), "component", F.explode(shingles(shingle_words)("text")).alias("shingle")))
     common = rows.groupBy("shingle").agg(F.count("*").alias("having")).filter("having > 1")
     ordered = (rows.join(common, "shingle", "left").groupBy("node", "component")
                .agg(F.array_sort(F.collect_set(F.struct(F.coalesce("having", F.lit(1)).alias("having"), "shingle"))).alias("all"))
@@ -169,14 +169,14 @@ def rarest_shingles(documents: DataFrame, nodes: DataFrame) -> DataFrame:
             .filter("one.having > 1").select("node", "component", "size", most, "one.shingle"))
 
 
-def links_between(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def links_between(documents: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
     """Components (a, b) that a pair of similar nodes (node, component) links.
 
     The first shingle that two similar sets have in common leaves enough others behind it in both.
     Nodes meet other components before they meet the nodes in these, so pairs within a
     component are never formed, however many of its nodes share a shingle.
     """
-    rare = stored(rarest_shingles(documents, nodes), "rare-shingles")
+    rare = stored(rarest_shingles(documents, nodes, shingle_words), "rare-shingles")
     side = lambda rows, name: rows.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("component", "node", "size", "most")))
     small, large = side(rare.filter("most >= size"), "a"), side(rare, "b")
     others = large.groupBy("shingle", "component_b").agg(
@@ -186,10 +186,10 @@ def links_between(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     pairs = (met.join(large, ["shingle", "component_b"])
              .filter("struct(size_a, node_a) < struct(size_b, node_b) and size_b <= most_a and size_a <= most_b")
              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "component_a", "component_b").distinct())
-    return similar_pairs(pairs, documents).select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+    return similar_pairs(pairs, documents, shingle_words).select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
 
 
-def linked_groups(documents: DataFrame) -> DataFrame:
+def linked_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The group of every document: doc_id, n_shingles, component_id and kept; one row each.
 
     Equal sets are first made one. In every band, all that agree are compared with the smallest
@@ -197,19 +197,19 @@ def linked_groups(documents: DataFrame) -> DataFrame:
     are then found among these. Texts without words stay alone. Rows that repeat a doc_id count
     as one document.
     """
-    signed = stored(documents.select("doc_id", signed_text()("text").alias("s")).select("doc_id", "s.*"), "signatures")
+    signed = stored(documents.select("doc_id", signed_text(shingle_words)("text").alias("s")).select("doc_id", "s.*"), "signatures")
     sets = signed.filter("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"))
     banded = sets.select("node", F.explode("bands").alias("band"))
     ends = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     pairs = (banded.join(ends, "band").select("node", F.explode(F.array("low", "high")).alias("end"))
              .filter("node != end").select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
-    groups = connected(stored(similar_pairs(pairs, documents), "links"))
+    groups = connected(stored(similar_pairs(pairs, documents, shingle_words), "links"))
     between = (banded.join(ends, "band").filter("low < node and node < high").join(groups, "node", "left")
                .select("band", "node", F.coalesce("component", "node").alias("component")))
     several = between.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
     apart = stored(between.join(several, "band", "left_semi").select("node", "component").distinct(), "apart")
-    merged = connected(stored(links_between(documents, apart), "links")).select(
+    merged = connected(stored(links_between(documents, apart, shingle_words), "links")).select(
         F.col("node").alias("component"), F.col("component").alias("whole"))
     nodes = (sets.select("set_key", "node").join(groups, "node", "left")
              .select("set_key", F.coalesce("component", "node").alias("component")).join(merged, "component", "left")

@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import all_texts
+from grantlens.llm.near_duplicates import linked_groups
+from tests.llm.corpus import all_texts, documents
 
 
 def test_every_stage_acts_on_what_is_left(spark, odd_dir):
@@ -16,3 +17,11 @@ def test_every_stage_acts_on_what_is_left(spark, odd_dir):
     assert sizes[0] > sizes[1] > sizes[2] == sizes[3] > sizes[4] == sizes[5] > 0.5 * sizes[0]
     assert docs.filter(~F.col("round_trip")).count() == 0
     assert docs.select("doc_id").distinct().count() == sizes[5]
+
+
+def test_near_duplicates_share_runs_of_five_words(spark):
+    words = [f"w{i}" for i in range(80)]
+    edited = [w + "x" * (i in (25, 55)) for i, w in enumerate(words)]
+    docs = documents(spark, [" ".join(words), " ".join(edited), " ".join(words) + " more"])
+    assert linked_groups(docs).filter("kept").count() == 1
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {1, 2}
