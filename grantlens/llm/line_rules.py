@@ -13,9 +13,8 @@ from grantlens.session import stored
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPEAT_WORDS = 8
-#: A line is shared if more of a host's documents have it than both of these.
+#: A line is shared if more of a host's documents have it than this, however many the host has.
 SHARED_DOCUMENTS = 10
-SHARED_PART = 0.1
 
 
 def line_bounds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,13 +96,12 @@ def fails_basics(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
 
 
-def judge_documents(documents: DataFrame, host: str = "source", shared_documents: int = SHARED_DOCUMENTS,
-                    shared_part: float = SHARED_PART) -> DataFrame:
+def judge_documents(documents: DataFrame, host: str = "source", shared_documents: int = SHARED_DOCUMENTS) -> DataFrame:
     """Counts and verdict of every document; one row each.
 
     A normalised line is removed from a host's documents if more than ``shared_documents``
-    of them, and more than ``shared_part`` of them all, have it. A document is kept if it passes
-    the basic rules and at least half its words stay. Documents without a host form one host.
+    of them have it. A document is kept if it passes the basic rules and at least half its
+    words stay. Documents without a host form one host.
     Rows that repeat a document's id, host and text count as one document and get equal results.
     """
     measured = stored(documents.select(
@@ -111,10 +109,8 @@ def judge_documents(documents: DataFrame, host: str = "source", shared_documents
         F.xxhash64("doc_id", "text").alias("row"), measured_text()("text").alias("m")).select("doc_id", "host", "row", "m.*"),
         "measured")
     rows = measured.select("host", "row", F.explode("lines").alias("line")).select("host", "row", "line.*")
-    hosts = measured.groupBy("host").agg(F.count("*").alias("documents"))
     shared = (rows.select("host", "hash", "row").distinct().groupBy("host", "hash").agg(F.count("*").alias("having"))
-              .filter(F.col("having") > shared_documents).join(hosts, "host")
-              .filter(F.col("having") > shared_part * F.col("documents")).select("host", "hash"))
+              .filter(F.col("having") > shared_documents).select("host", "hash"))
     removed = (rows.distinct().join(shared, ["host", "hash"])
                .groupBy("host", "row").agg(F.sum("words").alias("removed")))
     n_removed = F.coalesce("removed", F.lit(0))

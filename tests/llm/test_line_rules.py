@@ -46,6 +46,13 @@ def test_documents_made_of_shared_lines_are_rejected_per_host(spark):
     assert all(found[i]["kept"] for i in range(18, 48))
 
 
+def test_shared_lines_are_removed_from_large_hosts_too(spark):
+    menu = prose("menu", 60)
+    texts = [f"{menu}\n{prose(i)}" for i in range(11)] + [prose(i) for i in range(20, 200)]
+    found = by_id(judge_documents(documents(spark, texts)))
+    assert {i for i, r in found.items() if not r["kept"]} == set(range(1, 12))
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, [prose(1), None])
     assert judge_documents(docs.unionByName(docs)).count() == 4
