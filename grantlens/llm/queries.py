@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlens.llm import (bpe, decontamination, language_model, licenses, line_rules, near_duplicates, quality, repeats,
-                           sharding, toxicity)
+                           sharding, toxicity, whitening)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return whitening.whiten_vectors(_table(spark, tables_dir, "embeddings"))
