@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import re
-import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -17,18 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantlens.llm.text import Texts, mix, struct_array
+
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Encodings of pieces that a worker keeps at least.
-CACHED_PIECES = 80_000
-#: Bytes beyond which a piece is not kept, and is encoded prefix by prefix from its start.
-LONG_PIECE = 200
-#: Bytes of text of which the distinct pieces are encoded together.
+#: Bytes beyond which a match is encoded alone, not together with others.
+LONG_MATCH = 48
+#: Bytes of text of which the distinct matches are encoded together.
 BLOCK_BYTES = 2 << 20
 #: Pairs of tokens that a worker keeps as fitting or not.
 KNOWN_PAIRS = 250_000
@@ -162,88 +160,195 @@ class PrefixEncoding:
         return read_back(self.vocabulary, self.data, self.last)
 
 
+class HashIndex:
+    """Numbers found by 64-bit hashes, many at a time."""
+
+    BITS = 20
+
+    def __init__(self, hashes: np.ndarray, values: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.values = hashes[order], values[order].astype(np.int32)
+        slots = (self.hashes >> np.uint64(64 - self.BITS)).astype(np.int64)
+        self.counts = np.bincount(slots, minlength=1 << self.BITS).astype(np.uint8)
+        self.firsts = (np.cumsum(self.counts, dtype=np.int64) - self.counts).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The value of each hash; -1 for unknown ones."""
+        out = np.full(len(hashes), -1, np.int32)
+        slots = (hashes >> np.uint64(64 - self.BITS)).astype(np.int32)
+        counts = self.counts[slots]
+        left, step = np.flatnonzero(counts), 0
+        while len(left):
+            at = self.firsts[slots[left]] + step
+            same = self.hashes[at] == hashes[left]
+            out[left[same]] = self.values[at[same]]
+            step += 1
+            left = left[~same & (counts[left] > step)]
+        return out
+
+
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+
+
+def _pair_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(left.astype(np.uint64) << np.uint64(32) | right.astype(np.uint64))
+
+
+def _byte_table(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Byte i of every string in row i; zero past its end."""
+    places = np.arange(int(sizes.max(initial=0)))[:, None]
+    return np.where(places < sizes, data[np.minimum(starts + places, max(len(data) - 1, 0))] if len(data) else 0, 0)
+
+
+class PrefixTables:
+    """Last tokens of all prefixes of many short strings at once.
+
+    Strings step forward together, one byte at a time. At each step every token that ends there is
+    looked up, and the longest that can follow the prefix before it is the new prefix's last token.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        ranks = vocabulary.ranks
+        self.top = max(ranks.values()) + 1
+        tokens = list(ranks)
+        ids, sizes = np.fromiter(ranks.values(), np.int64), np.fromiter(map(len, tokens), np.int64)
+        self.sizes = np.zeros(self.top, np.int32)
+        self.sizes[ids] = sizes
+        self.halves = np.full((2, self.top), -1, np.int32)
+        joined = []
+        for token, rank in ranks.items():
+            self.halves[:, rank] = vocabulary.halves(rank) or (-1, -1)
+            for i in range(1, len(token)):
+                left, right = ranks.get(token[:i]), ranks.get(token[i:])
+                if left is not None and right is not None:
+                    joined.append((left, right, rank))
+        left, right, whole = np.array(joined, np.int64).reshape(-1, 3).T
+        self.joined = HashIndex(_pair_hash(left, right), whole)
+        data = np.frombuffer(b"".join(tokens), np.uint8)
+        hashes = np.zeros(len(tokens), np.uint64)
+        for i, row in enumerate(_byte_table(data, np.cumsum(sizes) - sizes, sizes)):
+            hashes = np.where(i < sizes, hashes * _FACTOR + _CODES[row], hashes)
+        self.tokens = HashIndex(hashes, ids)
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """As ``Vocabulary.stay_apart``, for many pairs; anything may follow -1, the start."""
+        apart = np.ones(len(left), bool)
+        rows = np.flatnonzero(left >= 0)
+        left, right, undone = left[rows], right[rows], np.full(len(rows), self.top, np.int32)
+        while len(rows):
+            joined = self.joined.find(_pair_hash(left, right))
+            merged = (joined >= 0) & (joined < undone)
+            apart[rows[merged]] = False
+            of_left, of_right = self.halves[1, left], self.halves[0, right]
+            undo_left = (of_left >= 0) & ((left > right) | (of_right < 0))
+            undone = np.where(undo_left, left, right + 1)
+            more = ~merged & (undo_left | (of_right >= 0))
+            left, right = np.where(undo_left, of_left, left)[more], np.where(undo_left, right, of_right)[more]
+            rows, undone = rows[more], undone[more]
+        return apart
+
+    def encode(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of strings that lie in ``data``, one after another, and the number that each has."""
+        order = np.argsort(-sizes, kind="stable")
+        table = _byte_table(data, starts[order], sizes[order])
+        reach = len(order) - np.searchsorted(sizes[order][::-1], np.arange(1, len(table) + 1))
+        last = np.full((len(table) + 1, len(order)), -1, np.int32)
+        hashes = np.zeros((len(table), len(order)), np.uint64)
+        for end, (row, n) in enumerate(zip(table, reach), 1):
+            part = hashes[:end, :n]  # of the bytes from each start to this end
+            part *= _FACTOR
+            part += _CODES[row[:n]]
+            found = self.tokens.find(part.ravel())
+            at = np.flatnonzero(found >= 0)
+            start, string = np.divmod(at, n)
+            fits = self.stay_apart(last[start, string], found[at])
+            # The longest token starts first and is written last.
+            last[end, string[fits][::-1]] = found[at[fits]][::-1]
+        counts, ends, left, steps = np.zeros(len(order), np.int64), sizes[order].copy(), np.flatnonzero(sizes[order]), []
+        while len(left):
+            token = last[ends[left], left]
+            if (token < 0).any():
+                raise ValueError("a byte has no token")
+            steps.append((left, token))
+            counts[left] += 1
+            ends[left] -= self.sizes[token]
+            left = left[ends[left] > 0]
+        out = np.zeros(int(counts.sum()), np.int32)
+        in_order = np.zeros(len(order), np.int64)
+        in_order[order] = counts
+        behind = np.cumsum(in_order)[order] - 1
+        for i, (rows, token) in enumerate(steps):
+            out[behind[rows] - i] = token
+        return out, in_order
+
+
+def spread(values: np.ndarray, counts: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` named by ``entries``, one after another; run i has ``counts[i]`` values."""
+    sizes = counts[entries]
+    ends = np.cumsum(sizes)
+    shift = (np.cumsum(counts) - counts)[entries] - (ends - sizes)
+    place = np.repeat(shift, sizes)
+    place += np.arange(len(place))
+    return values[place]
+
+
 #: White space before a space that no word follows: only there can a match of PATTERN hold a
 #: space together with what stands before it.
 _JOINED_SPACE = re.compile(r"\s (?!\S)")
 
 
-class Encoder(dict):
-    """Token ids of text pieces. Frequent pieces stay known; rare ones are dropped in time."""
+class Encoder:
+    """Token ids of whole columns of texts."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
-        super().__init__()
         self.vocabulary = Vocabulary(ranks)
-        self.split = regex.compile(pattern).findall
-        self.cuts_at_spaces = pattern == PATTERN
-        self.older: dict[str, tuple[int, ...]] = {}
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self.older.get(piece)
-        if ids is None:
-            matches = self.split(piece)
-            ids = self.encode_match(piece) if len(matches) == 1 else tuple(
-                chain.from_iterable(map(self.__getitem__, matches)))
-        if len(piece) < LONG_PIECE:
-            self[piece] = ids
-        return ids
-
-    def encode_match(self, match: str) -> tuple[int, ...]:
-        data = match.encode()
-        whole = self.vocabulary.ranks.get(data)
-        if whole is not None:
-            return (whole,)
-        if len(data) > LONG_PIECE:
-            return tuple(PrefixEncoding(self.vocabulary, data).tokens())
-        return tuple(read_back(self.vocabulary, data, [-1] + [None] * len(data)))
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text."""
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+        self.tables = PrefixTables(self.vocabulary)
+        self.pattern = pattern
+        self.bytes = pa.array([self.vocabulary.tokens.get(i, b"") for i in range(self.tables.top)], pa.large_binary())
+
+    def encode_matches(self, matches: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of strings that the pattern doesn't split, and the number that each has."""
+        texts = Texts.of(matches)
+        starts, sizes = texts.offsets[:-1], np.diff(texts.offsets)
+        long = np.flatnonzero(sizes > LONG_MATCH)
+        ids, counts = self.tables.encode(texts.data, starts, np.where(sizes > LONG_MATCH, 0, sizes))
+        if len(long):
+            alone = [PrefixEncoding(self.vocabulary, matches[i].as_py().encode()).tokens() for i in long.tolist()]
+            ids = np.insert(ids, np.repeat(np.cumsum(counts)[long], list(map(len, alone))), list(chain.from_iterable(alone)))
+            counts[long] = list(map(len, alone))
+        return ids, counts
 
     def encode_column(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of texts without nulls, one after another, and the number that each text has.
 
-        Texts are cut at spaces, where the pattern begins a match anyway, and every distinct piece
-        of the column is encoded once. Texts with joined spaces are encoded whole.
+        Texts are cut at spaces, where the pattern begins a match anyway, so that it splits every
+        distinct piece of the column once. Texts with joined spaces are split whole.
         """
-        if len(self) > CACHED_PIECES:
-            self.older = dict(self)
-            self.clear()
-        whole = [not self.cuts_at_spaces or _JOINED_SPACE.search(text) is not None for text in column.to_pylist()]
+        cuts_at_spaces, split = self.pattern == PATTERN, regex.compile(self.pattern).findall
+        whole = [not cuts_at_spaces or _JOINED_SPACE.search(text) is not None for text in column.to_pylist()]
         cut = pc.split_pattern(pc.if_else(pa.array(whole, pa.bool_()), "", column), " ")
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
         pieces = cut.flatten().dictionary_encode()
-        distinct = [self[" " + piece] for piece in pieces.dictionary.to_pylist()]
+        matches = [split(" " + piece) for piece in pieces.dictionary.to_pylist()]
         # The first piece of a text has no space before it, so each text has its own entry for it.
         entry = pieces.indices.to_numpy().astype(np.int64)
         firsts = pieces.dictionary.take(pieces.indices.take(pa.array(bounds[:-1]))).to_pylist()
-        entry[bounds[:-1]] = len(distinct) + np.arange(len(column))
-        distinct += [self.encode(column[i].as_py()) if whole[i] else self[first] for i, first in enumerate(firsts)]
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
-        ids = np.fromiter(chain.from_iterable(distinct), np.int32, int(sizes.sum()))
-        count = sizes[entry]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        shift = (np.cumsum(sizes) - sizes)[entry] - ends[:-1]
-        place = np.repeat(shift.astype(np.int32), count)
-        place += np.arange(ends[-1], dtype=np.int32)
-        return ids[place], np.diff(ends[bounds])
-
-
-#: What a worker keeps between batches and tasks: the encoder or decoder of the last vocabulary.
-_kept: dict[str, tuple] = {}
-
-
-def _keep(kind: str, ranks: Broadcast, key: str, make):
-    if _kept.get(kind, ("",))[0] != key:
-        _kept[kind] = key, make(ranks.value)
-    return _kept[kind][1]
-
-
-def _list_bounds(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Values and offsets of a list column; a null list is empty."""
-    sizes = np.diff(column.offsets.to_numpy()) if column.null_count == 0 else np.array(
-        [len(x.as_py() or ()) for x in column], np.int64)
-    return column.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
+        entry[bounds[:-1]] = len(matches) + np.arange(len(column))
+        matches += [split(column[i].as_py() if whole[i] else first) for i, first in enumerate(firsts)]
+        of_piece = np.fromiter(map(len, matches), np.int64, len(matches))
+        distinct = pa.array(chain.from_iterable(matches), pa.large_string()).dictionary_encode()
+        ids, counts = self.encode_matches(distinct.dictionary)
+        match = spread(distinct.indices.to_numpy(), of_piece, entry)
+        tokens = np.concatenate([[0], np.cumsum(counts[match])])
+        return spread(ids, counts, match), np.diff(tokens[np.concatenate([[0], np.cumsum(of_piece[entry])])[bounds]])
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """Bytes of texts whose token ids lie one after another, up to ``ends`` each."""
+        joined = Texts.of(self.bytes.take(pa.array(ids)))
+        offsets = joined.offsets[np.concatenate([[0], ends])]
+        return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets.astype(np.int32)),
+                                                              pa.py_buffer(joined.data)])
 
 
 def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
@@ -257,40 +362,31 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         first = last
 
 
-def token_ids(ranks: dict[bytes, int], pattern: str = PATTERN):
-    """A function of a text column: its token ids. Null counts as empty and has none."""
-    shared, key = SparkSession.active().sparkContext.broadcast(ranks), uuid.uuid4().hex
+def tokenised(ranks: dict[bytes, int], pattern: str = PATTERN):
+    """A function of a text column: struct(ids, decoded), its token ids and the bytes that these stand for.
 
-    @F.arrow_udf("array<int>")
+    Null counts as empty and has no ids. One call gives both, so no text is encoded twice.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(Encoder(ranks, pattern))
+
+    @F.arrow_udf("ids array<int>, decoded binary")
     def encode(column: pa.Array) -> pa.Array:
-        encoder = _keep("encoder", shared, key, lambda r: Encoder(r, pattern))
+        encoder = shared.value
         column = column.cast(pa.large_string()).fill_null("")
-        ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        parts = []
         for block in blocks(column):
-            for found, part in zip((ids, counts), encoder.encode_column(block)):
-                found.append(part)
+            ids, counts = encoder.encode_column(block)
+            ends = np.cumsum(counts)
+            offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+            parts.append(struct_array(ids=pa.ListArray.from_arrays(offsets, ids), decoded=encoder.decode(ids, ends)))
         pa.default_memory_pool().release_unused()
-        return pa.ListArray.from_arrays(np.cumsum(np.concatenate(counts)).astype(np.int32), np.concatenate(ids))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
+            [("ids", pa.list_(pa.int32())), ("decoded", pa.binary())]))
 
     return encode
 
 
-def token_bytes(ranks: dict[bytes, int]):
-    """A function of a column of token ids: the bytes they stand for. Null gives no bytes."""
-    shared, key = SparkSession.active().sparkContext.broadcast(ranks), uuid.uuid4().hex
-
-    @F.arrow_udf("binary")
-    def decode(column: pa.Array) -> pa.Array:
-        tokens = _keep("tokens", shared, key, lambda r: {rank: token for token, rank in r.items()})
-        ids, bounds = _list_bounds(column)
-        return pa.array([b"".join(map(tokens.__getitem__, ids[a:b].tolist())) for a, b in zip(bounds, bounds[1:])],
-                        pa.binary())
-
-    return decode
-
-
 def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:
     """Token ids of every document's text and the bytes they decode to; one row each."""
-    ranks = read_ranks(rank_file)
-    encoded = documents.select("doc_id", token_ids(ranks)("text").alias("ids"))
-    return encoded.select("doc_id", "ids", token_bytes(ranks)("ids").alias("decoded"))
+    return (documents.select("doc_id", tokenised(read_ranks(rank_file))("text").alias("tokens"))
+            .select("doc_id", "tokens.*"))
