@@ -54,9 +54,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to it again."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.token_ids(ranks)("text").alias("ids"))
-    same = bpe.token_bytes(ranks)("ids") == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
+    encoded = docs.select("doc_id", "lang", "source", "text", bpe.tokenised(ranks)("text").alias("tokens"))
+    same = F.col("tokens.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", "lang", "source", "tokens.ids", F.size("tokens.ids").cast("long").alias("n_tokens"),
                           same.alias("round_trip"))
 
 
