@@ -240,6 +240,12 @@ def project_sector_rows(spark, tables_dir) -> DataFrame:
             .orderBy("lookup_id", "source_row_number"))
 
 
+def similar_projects(spark, tables_dir, k: int = 5) -> DataFrame:
+    """The projects most like each one whose detail was requested."""
+    from grantlens.operators.similar import similar_projects as similar
+    return similar(warehouse(spark, tables_dir).projects, table(spark, tables_dir, "project_lookups"), k)
+
+
 def unknown_project_lookups(spark, tables_dir) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     return audits.unknown_project_lookups(table(spark, tables_dir, "project_lookups"),
