@@ -16,19 +16,22 @@ from __future__ import annotations
 
 import hashlib
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.functions.filters import Filter
-from grantlens.operators import audits, catalog, geo, questions, reports
+from grantlens.operators import audits, catalog, geo, questions, reports, revisions, version_diff
 from grantlens.operators.clean import fact_table, sdg_bridge
+from grantlens.operators.corrections import corrected_lines, judge_corrections
 from grantlens.operators.projects import matching_projects, matching_sector_rows, \
     project_amounts
 from grantlens.plans import dashboard
-from grantlens.session import new_folder, shared_dir
+from grantlens.session import new_folder, shared_dir, stored
 from grantlens.sources import export
 from grantlens.sources.extract import read_extract, read_raw_lines
-from grantlens.sources.warehouse import Warehouse, build_warehouse as publish, current_warehouse
+from grantlens.sources.warehouse import Warehouse, build_warehouse as publish, current_warehouse, \
+    ensure_warehouse
 
 UNSET = Filter()
 
@@ -77,6 +80,45 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(spark, extract_path(tables_dir), warehouse_root(spark, tables_dir))
 
 
+def _corrections(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw extract lines, and the verdict on each of their corrections."""
+    lines = read_raw_lines(spark, extract_path(tables_dir))
+    return lines, stored(judge_corrections(lines, table(spark, tables_dir, "line_corrections")), "corrections")
+
+
+def corrected_root(spark: SparkSession, tables_dir: str) -> str:
+    """The lasting folder of the corrected warehouse; the uncorrected one stays where reports look for it."""
+    return f"{warehouse_root(spark, tables_dir)}-corrected"
+
+
+def apply_line_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the corrected warehouse in place of its earlier version and report on each correction.
+
+    It is left as it is if the corrected lines are those that it was built from.
+    """
+    lines, judged = _corrections(spark, tables_dir)
+    ensure_warehouse(spark, corrected_lines(lines, judged), corrected_root(spark, tables_dir))
+    return judged
+
+
+def warehouse_rebuild_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the corrections change in each published table of the warehouse."""
+    lines, judged = _corrections(spark, tables_dir)
+    old = warehouse(spark, tables_dir)
+    new, _ = ensure_warehouse(spark, corrected_lines(lines, judged), corrected_root(spark, tables_dir))
+    tables = [version_diff.compare_bags("clean_fact_table", old.fact, new.fact),
+              version_diff.compare_keyed("project_amounts", old.projects, new.projects, ["project_key"])]
+    read = lambda name: (spark.read.parquet(f"{wh.path}/{name}") for wh in (old, new))
+    return reduce(DataFrame.unionByName, [
+        *tables, version_diff.compare_bags("sdg_bridge", *read("sdg_bridge")),
+        version_diff.compare_keyed("dim_sector", *read("dim_sector"), ["sector", "sector_description"]),
+        version_diff.compare_keyed("dim_geo", *read("dim_geo"), ["country", "region", "region_macro"])])
+
+
+def year_total_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revisions.year_total_revisions(read_raw_lines(spark, extract_path(tables_dir)))
+
+
 def validate_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     return audits.assert_valid(audits.validate_warehouse(wh.fact, wh.projects))
