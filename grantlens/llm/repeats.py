@@ -181,7 +181,9 @@ def phrase_entries(parsed: Parse) -> tuple[Entries, np.ndarray, np.ndarray, np.n
     rank = np.arange(len(t)) - np.flatnonzero(new)[np.cumsum(new) - 1] if len(t) else np.zeros(0, int)
     sent = np.sort(order[rank < SAME_TRIGGER])
     entries = Entries(sent, parsed.triggers[sent], parsed.hashes[sent], parsed.docs[sent])
-    return entries, order[rank >= SAME_TRIGGER], first_of, repeated
+    # Those not sent may differ from the ones sent, so all phrases of such a trigger do.
+    many = np.isin(t, t[rank >= SAME_TRIGGER])
+    return entries, order[many], first_of, repeated
 
 
 def phrase_states(parsed: Parse, found: pa.Table, n: int) -> np.ndarray:
@@ -189,7 +191,7 @@ def phrase_states(parsed: Parse, found: pa.Table, n: int) -> np.ndarray:
     entries, differing, first_of, repeated = phrase_entries(parsed)
     state = np.zeros(len(parsed.starts), np.uint8)
     state[entries.places] = answers(entries, found, n)
-    state[differing] = 1
+    state[differing] = np.maximum(state[differing], 1)
     return np.where(repeated, 2, state[first_of])
 
 

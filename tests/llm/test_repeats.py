@@ -1,10 +1,12 @@
 import hashlib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from grantlens.llm import repeats
 from grantlens.llm.repeats import remove_repeats
+from grantlens.llm.text import hash_ranges, prefix_sums
 from tests.llm.corpus import all_texts, documents
 
 
@@ -54,3 +56,19 @@ def test_shared_passages_in_other_surroundings(spark, monkeypatch):
 def test_repeated_rows_are_not_earlier_than_each_other(spark):
     docs = documents(spark, ["0123456789" * 10, "x" * 80])
     assert remove_repeats(docs.union(docs)).agg(F.sum("n_removed")).first()[0] == 0
+
+
+def test_a_trigger_that_one_document_has_often_hides_no_passage(spark):
+    rng = random.Random(7)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    candidates = np.frombuffer("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3_000_000)).encode(), np.uint8)
+    sums, starts = prefix_sums(candidates), np.arange(len(candidates) - repeats.TRIGGER_BYTES + 1)
+    at = int(np.argmin(hash_ranges(sums, starts, starts + repeats.TRIGGER_BYTES)))
+    trigger = candidates[at:at + repeats.TRIGGER_BYTES].tobytes().decode()
+    pieces = [word(70) for _ in range(8)]
+    shared = pieces[0][-17:] + trigger + pieces[1][:17]
+    # Whichever ids share a chunk with the first document, some of these do.
+    for doc_id in range(2, 8):
+        docs = documents(spark, [trigger.join(pieces)]).unionByName(
+            documents(spark, [word(90) + shared + word(90)], first=doc_id))
+        assert sum(row[2] for row in check(docs)) == 50
