@@ -197,6 +197,7 @@ def linked_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> D
     are then found among these. Texts without words stay alone. Rows that repeat a doc_id count
     as one document.
     """
+    documents = documents.select("doc_id", "text")
     signed = stored(documents.select("doc_id", signed_text(shingle_words)("text").alias("s")).select("doc_id", "s.*"), "signatures")
     sets = signed.filter("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"))

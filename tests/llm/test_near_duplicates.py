@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from grantlens.llm.near_duplicates import connected, linked_groups
 from tests.llm.corpus import SPACED_WORD, all_texts, by_id, documents, lower
 
@@ -75,3 +77,11 @@ def test_components_of_paths_and_stars(spark):
     star = [(500, i) for i in range(1, 90)]
     found = dict(connected(spark.createDataFrame(path + star + [(7, 7)], "a long, b long")).collect())
     assert found == {i: 100 for i in range(101, 161)} | {i: 1 for i in [*range(2, 90), 500]}
+
+
+def test_other_columns_of_documents_do_not_clash(spark):
+    docs = documents(spark, ["a b c d e f g"] * 2 + ["other words in this text"])
+    for name in ("component", "component_id", "kept", "set_key", "n_shingles", "band", "hashes"):
+        docs = docs.withColumn(name, F.lit("x"))
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in linked_groups(docs).collect()) == [
+        (1, 1, True), (2, 1, False), (3, 3, True)]
