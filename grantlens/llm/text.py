@@ -49,6 +49,11 @@ def powers(n: int, base: int = _BASE) -> np.ndarray:
     return have[:n]
 
 
+def forget_powers() -> None:
+    """Free the kept powers, which take 8 bytes for every byte of the largest block hashed so far."""
+    _powers.clear()
+
+
 class Texts(NamedTuple):
     """UTF-8 bytes of texts, one after another; text i is data[offsets[i]:offsets[i + 1]]."""
 
