@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.text import forget_powers, Texts, hash_ranges, mix, prefix_sums, sliding_min
+from grantlens.llm.text import Texts, forget_powers, hash_ranges, mix, prefix_sums, sliding_min
 
 SPAN_BYTES = 50
 TRIGGER_BYTES = 16
@@ -293,7 +293,7 @@ def remove_repeats(documents: DataFrame, carry: tuple[str, ...] = ("doc_id",)) -
         chunk = ordered(chunk)
         parsed = parse(chunk)
         removed = covered_bytes(parsed, found, parts)
-        # Workers go on to other work; chunks are far larger than other blocks.
+        # Workers keep what they hold for the stages that follow.
         forget_powers()
         data, offsets = parsed.texts
         begins = removed.copy()
