@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlens.functions.ranges import part_number, quantile_bounds
 from grantlens.functions.text import parse_amount, parse_whole_number, strip
 from grantlens.schema import (
     AMOUNT_COLUMNS,
@@ -21,8 +22,8 @@ from grantlens.schema import (
 
 # Lines per numbering bucket. Each bucket is sorted inside one task.
 ROWS_PER_BUCKET = 1 << 20
-# Upper bound on numbering buckets, which bounds the broadcast offset table.
-MAX_BUCKETS = 1 << 17
+# Upper bound on numbering buckets, which bounds their boundaries and the broadcast offset table.
+MAX_BUCKETS = 1 << 12
 
 
 def number_rows(raw: DataFrame, order_by: str = "line_no",
@@ -35,7 +36,8 @@ def number_rows(raw: DataFrame, order_by: str = "line_no",
     1. identical lines are collapsed into one row with a copy count, so a line
        delivered many times is aggregated on the map side instead of landing
        whole in one task;
-    2. the order key's range is cut into equal-width buckets and each bucket
+    2. the order key is cut into buckets of like size at its approximate quantiles,
+       so far-out keys don't crowd the others into one bucket, and each bucket
        numbers its distinct lines inside its own task, as running sums of copy
        counts;
     3. each bucket's start offset comes from a small table of bucket totals (at
@@ -52,22 +54,12 @@ def number_rows(raw: DataFrame, order_by: str = "line_no",
     distinct = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
 
     key = F.col(order_by)
-    # Range statistics from the order key alone (a one-column scan); the line
-    # count bounds the number of distinct lines.
-    stats = raw.select(F.struct(
-        F.min(key).alias("lo"), F.max(key).alias("hi"),
-        F.count(F.lit(1)).alias("n"))).scalar()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    buckets = F.least(F.lit(max_buckets).cast("long"),
-                      F.greatest(F.lit(max(1, min_buckets)).cast("long"),
-                                 F.ceil(n / F.lit(rows_per_bucket))))
-    span = (hi - lo + F.lit(1)).cast("double")
-    bucket = F.least(
-        F.floor((key - lo).cast("double") / span * buckets), buckets - 1
-    ).cast("long")
-
-    with_bucket = distinct.withColumn("_bucket", bucket)
-    totals = with_bucket.groupBy("_bucket").agg(F.sum("_copies").alias("_n"))
+    # Boundaries and bucket totals come from the order key alone (one-column scans).
+    buckets = min(max_buckets, max(1, min_buckets, -(-raw.count() // rows_per_bucket)))
+    bucket = part_number(key, quantile_bounds(raw, order_by, buckets)).alias("_bucket")
+
+    with_bucket = distinct.select("*", bucket)
+    totals = raw.select(bucket).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = totals.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n")).alias("_offset"),
@@ -140,13 +132,12 @@ def fact_table(extract: DataFrame, key_length: int = 16) -> DataFrame:
     return add_project_key(cleaned, key_length).select(*FACT_COLUMNS)
 
 
+def goal_tokens(sdg_focus: Column) -> Column:
+    """The goals named in ``sdg_focus``: split on ';', trimmed, empties dropped; null gives none."""
+    tokens = F.transform(F.split(F.coalesce(sdg_focus, F.lit("")), ";"), lambda t: F.trim(t, F.lit(" ")))
+    return F.filter(tokens, lambda t: t != "")
+
+
 def sdg_bridge(fact: DataFrame) -> DataFrame:
-    """One row per goal token of ``sdg_focus``: split on ';', trimmed, empties dropped."""
-    token = F.explode(F.split(F.col("sdg_focus"), ";")).alias("_token")
-    return (
-        fact.where(F.col("sdg_focus").isNotNull())
-        .select("activity_sector_id", "project_key", token)
-        .select("activity_sector_id", "project_key",
-                F.trim(F.col("_token"), F.lit(" ")).alias("sdg_token"))
-        .where(F.col("sdg_token") != "")
-    )
+    """One row per goal token of a fact row."""
+    return fact.select("activity_sector_id", "project_key", F.explode(goal_tokens(F.col("sdg_focus"))).alias("sdg_token"))

@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from grantlens.functions.ranges import part_number, quantile_bounds
 from grantlens.operators.clean import number_rows
 
 
@@ -38,3 +41,13 @@ def test_many_copies_of_one_line(spark):
     by_id = sorted(out)
     assert [r[0] for r in by_id] == list(range(1, len(rows) + 1))
     assert [r[1] for r in by_id] == sorted(k for k, _ in rows)
+
+
+def test_far_out_line_leaves_buckets_even(spark):
+    """One line far behind the others doesn't put these into a single bucket."""
+    df = spark.createDataFrame([(k,) for k in [*range(1, 4001), 1 << 60]], "line_no long")
+    bounds = quantile_bounds(df, "line_no", 8)
+    sizes = [r["count"] for r in df.groupBy(part_number(F.col("line_no"), bounds)).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 4001 / 8
+    out = number_rows(df, min_buckets=8).collect()
+    assert sorted((r["activity_sector_id"], r["line_no"]) for r in out) == [*((k, k) for k in range(1, 4001)), (4001, 1 << 60)]
