@@ -12,6 +12,7 @@ in a struct column, so a table of many filters can be applied in one join.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -222,27 +223,35 @@ def normalised_struct(f: Column) -> Column:
     return F.struct(*lists, *markers, search.alias("searchText"))
 
 
-def struct_predicate(nf: Column, phrase_found: Column | None = None) -> Column:
-    """Row test for a normalised filter struct (see ``normalised_struct``).
+def field_tests(nf: Column, phrase_found: Column | None = None) -> dict[str, Column]:
+    """For each field of a normalised filter struct, whether a row passes it (true if it is unset).
 
     ``phrase_found`` replaces the search test when the caller has already
     worked out whether the row contains the filter's phrase.
     """
-    out = F.lit(True)
+    tests = {}
     for name in FILTER_LIST_FIELDS:
-        values = nf[name]
-        test = (F.size(values) == 0) | F.coalesce(
-            F.array_contains(values, F.col(FILTER_LIST_COLUMNS[name])), F.lit(False))
-        out = out & test
+        tests[name] = (F.size(nf[name]) == 0) | F.coalesce(
+            F.array_contains(nf[name], F.col(FILTER_LIST_COLUMNS[name])), F.lit(False))
     for theme in MARKER_THEMES:
         wanted = nf[theme]
-        out = out & (
-            wanted.isNull()
-            | (wanted & theme_test(theme, True))
-            | (~wanted & theme_test(theme, False))
-        )
+        tests[theme] = (wanted.isNull() | (wanted & theme_test(theme, True))
+                        | (~wanted & theme_test(theme, False)))
     found = search_test(nf["searchText"]) if phrase_found is None else phrase_found
-    return out & (nf["searchText"].isNull() | found)
+    tests["searchText"] = nf["searchText"].isNull() | found
+    return tests
+
+
+def struct_predicate(nf: Column, phrase_found: Column | None = None) -> Column:
+    """Row test for a normalised filter struct: every test of ``field_tests`` passes."""
+    return reduce(Column.__and__, field_tests(nf, phrase_found).values())
+
+
+def set_fields(nf: Column) -> Column:
+    """Names of the fields that a normalised filter struct sets."""
+    is_set = {name: F.size(nf[name]) > 0 for name in FILTER_LIST_FIELDS}
+    is_set |= {name: nf[name].isNotNull() for name in [*MARKER_THEMES, "searchText"]}
+    return F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in is_set.items()]))
 
 
 def metric_of(f: Column) -> Column:
