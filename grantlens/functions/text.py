@@ -100,3 +100,8 @@ def money_display(amount: Column) -> Column:
 def count_display(n: Column) -> Column:
     """Whole number with comma thousands separators; null reads 0."""
     return F.format_number(F.coalesce(n, F.lit(0)).cast("long"), 0)
+
+
+def normal_name(name: Column) -> Column:
+    """A name in lower case, with every stretch of white space as one space."""
+    return F.regexp_replace(F.lower(name), _INNER_RUN_PATTERN, " ")

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlens.functions.filters import Filter
-from grantlens.operators import audits, catalog, geo, questions, reports, revisions, version_diff
+from grantlens.operators import audits, catalog, geo, partners, questions, reports, revisions, shares, version_diff
 from grantlens.operators.clean import fact_table, sdg_bridge
 from grantlens.operators.corrections import corrected_lines, judge_corrections
 from grantlens.operators.projects import matching_projects, matching_sector_rows, \
@@ -358,6 +358,19 @@ def sdg_token_counts(spark, tables_dir) -> DataFrame:
     return audits.sdg_token_counts(sdg_bridge(warehouse(spark, tables_dir).fact))
 
 
+def split_projects(spark, tables_dir) -> DataFrame:
+    return partners.split_projects(warehouse(spark, tables_dir).projects)
+
+
+def partner_renewals(spark, tables_dir) -> DataFrame:
+    return partners.partner_renewals(warehouse(spark, tables_dir).projects)
+
+
+def funding_by_sector_and_goal(spark, tables_dir) -> DataFrame:
+    wh = warehouse(spark, tables_dir)
+    return shares.funding_by_sector_and_goal(wh.fact, wh.projects)
+
+
 def late_extract_rows(spark, tables_dir) -> DataFrame:
     return audits.late_extract_rows(read_raw_lines(spark, extract_path(tables_dir)))
 
@@ -490,6 +503,13 @@ def answer_dashboard_questions(spark, tables_dir, out: str | None = None) -> Dat
     return read_answers(spark, out)
 
 
+def empty_question_relaxations(spark, tables_dir) -> DataFrame:
+    """For every question that finds nothing, the projects that each part of its filter hides."""
+    from grantlens.plans.relaxations import empty_filter_relaxations
+    wh = warehouse(spark, tables_dir)
+    return empty_filter_relaxations(question_specs(spark, tables_dir), wh.fact, wh.projects)
+
+
 def chart_request_validation(spark, tables_dir, quarantine: str | None = None) -> DataFrame:
     """Check every chart request; failing requests are quarantined with their reason."""
     from grantlens.plans.answers import quarantine_chart_requests

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantlens.functions.text import (
     NULL_TOKENS,
-    WHITESPACE_CLASS,
+    normal_name,
     has_padding,
     parse_amount,
     parse_whole_number,
@@ -233,9 +233,7 @@ def organization_name_variants(fact: DataFrame) -> DataFrame:
     """
     names = (fact.where(F.col("organization_name").isNotNull())
              .groupBy("organization_name").agg(F.count(F.lit(1)).alias("_rows")))
-    normal = F.regexp_replace(F.lower(F.col("organization_name")),
-                              f"{WHITESPACE_CLASS}+", " ")
-    return (names.withColumn("normal_name", normal)
+    return (names.withColumn("normal_name", normal_name(F.col("organization_name")))
             .groupBy("normal_name")
             .agg(F.array_sort(F.collect_list("organization_name")).alias("variants"),
                  F.count(F.lit(1)).alias("variant_count"),
