@@ -5,12 +5,13 @@ The organizations, amounts and codes are invented for the test.
 
 import pytest
 
+from grantlens import jobs
 from grantlens.functions.filters import Filter
-from grantlens.operators import audits, reports
+from grantlens.operators import audits, catalog, reports
 from grantlens.operators.clean import fact_table, sdg_bridge
 from grantlens.operators.projects import project_amounts
 
-from .helpers import raw_lines, rows_of
+from .helpers import fact_rows, raw_lines, rows_of
 
 LINES = [
     # row_id, organization, year, country, sector, disbursement, commitment, mitigation, sdg
@@ -27,13 +28,16 @@ LINES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def tables(spark):
+def extract(spark):
     keys = ["row_id", "organization_name", "year", "country", "sector_description",
             "usd_disbursements_defl", "usd_commitment_defl", "climate_change_mitigation",
             "sdg_focus"]
-    rows = [dict(zip(keys, line), line_no=i + 1) for i, line in enumerate(LINES)]
-    fact = fact_table(raw_lines(spark, rows)).cache()
+    return raw_lines(spark, [dict(zip(keys, line), line_no=i + 1) for i, line in enumerate(LINES)])
+
+
+@pytest.fixture(scope="module")
+def tables(spark):
+    fact = fact_table(extract(spark)).cache()
     projects = project_amounts(fact).cache()
     return fact, projects
 
@@ -126,3 +130,63 @@ def test_validation_and_duplicate_ids(tables):
             v.project_safe_disbursements, v.keys_match, v.range_year_rows) == (
         9, 4, 6, 6, 26.0, True, 0)
     assert rows_of(audits.duplicate_row_ids(fact)) == [("A1", 3), ("A2", 3)]
+
+
+def test_facet_catalog(tables):
+    found = sorted(map(tuple, catalog.facet_catalog(tables[0]).collect()))
+    assert found == sorted([
+        ("years", "2021", 3, 1), ("years", "2022", 3, 2), ("years", "2023", 3, 3),
+        ("organizations", "Alpha Fund", 5, 1), ("organizations", "Beta Trust", 3, 2), ("organizations", "Gamma Org", 1, 3),
+        ("recipientCountries", "India", 4, 1), ("recipientCountries", "Africa, regional", 2, 2),
+        ("recipientCountries", "Kenya", 1, 3), ("recipientCountries", "Viet Nam", 1, 4),
+        ("sectors", "Health", 5, 1), ("sectors", "Education", 2, 2), ("sectors", "Agriculture", 1, 3)])
+
+
+def test_sector_and_geography_counts(spark, tables):
+    coded = fact_rows(spark, [{"sector": code, "sector_description": name} for code, name in [
+        ("120", "Health"), ("120", "Health"), ("120", None), (None, "Health")]])
+    assert set(map(tuple, catalog.dim_sector(coded).collect())) == {("120", "Health", 2), ("120", None, 1)}
+    assert {(r.country, r.row_count) for r in catalog.dim_geo(tables[0]).collect()} == {
+        ("India", 4), ("Africa, regional", 2), ("Kenya", 1), ("Viet Nam", 1), (None, 1)}
+
+
+def test_health_stats(tables):
+    fact, projects = tables
+    assert tuple(audits.warehouse_health_stats(fact, projects).first()) == (9, 6, 26.0, 12.0)
+    assert tuple(audits.warehouse_health_stats(fact.limit(0), projects.limit(0)).first()) == (0, 0, None, None)
+
+
+def test_ranking_shares(tables):
+    by_donor = reports.ranking_shares(*tables, Filter()).orderBy("rank").collect()
+    assert [tuple(r)[:4] for r in by_donor] == [(1, "Alpha Fund", 23.0, 2), (2, "Beta Trust", 4.0, 3), (3, "Gamma Org", -1.0, 1)]
+    assert [r.pct_of_leader for r in by_donor] == pytest.approx([100, 400 / 23, -100 / 23])
+    by_sector = reports.ranking_shares(*tables, Filter(), "sector_description", limit=2).orderBy("rank").collect()
+    assert [tuple(r)[:4] for r in by_sector] == [(1, "Health", 19.0, 5), (2, "Education", 15.0, 2)]
+    below_zero = reports.ranking_shares(*tables, Filter(organizations=("Gamma Org",))).collect()
+    assert [tuple(r) for r in below_zero] == [(1, "Gamma Org", -1.0, 1, None)]
+
+
+def test_panel_leaders(tables):
+    leaders = lambda f: sorted(map(tuple, reports.panel_leaders(*tables, f).collect()))
+    assert leaders(Filter()) == [("donor", "Alpha Fund", 23.0), ("recipient", "Kenya", 13.0), ("sector", "Health", 19.0)]
+    assert leaders(Filter(organizations=("Gamma Org",))) == [("donor", "Gamma Org", -1.0), ("recipient", "India", -1.0)]
+
+
+def test_selecting_a_recipient_keeps_the_other_countries(tables):
+    found = reports.selectable_geography(*tables, Filter(recipient_countries=("Kenya",))).collect()
+    assert [(r.country, r.amount, r.project_count) for r in found] == [
+        ("Kenya", 13.0, 1), ("India", 9.0, 2), ("Africa, regional", 4.0, 2), ("Viet Nam", 0.0, 1)]
+
+
+def test_project_details_of_a_request_log(spark, tmp_path):
+    delivered = extract(spark).withColumnsRenamed({"donor_country": "Donor_country", "sector": "Sector"})
+    delivered.write.parquet(f"{tmp_path}/grant_rows.parquet")
+    spark.createDataFrame([(1, "cfb1747715ffa96b"), (2, " cfb1747715ffa96b"), (3, None), (4, "cfb1747715ffa96b"), (5, "152c3b4d8b9e323a")],
+                          "lookup_id long, project_key string").write.parquet(f"{tmp_path}/project_lookups.parquet")
+    found = jobs.project_lookup(spark, str(tmp_path)).collect()
+    assert sorted((r.lookup_id, r.country, r.usd_disbursements_project_est) for r in found) == [
+        (1, "Kenya", 13.0), (4, "Kenya", 13.0), (5, "India", -1.0)]
+    rows = jobs.project_sector_rows(spark, str(tmp_path)).collect()
+    parts = [(4, "Health", 5.0), (5, "Education", 5.0), (6, "Agriculture", 3.0)]
+    assert [(r.lookup_id, r.source_row_number, r.sector_description, r.usd_disbursements_defl) for r in rows] == [
+        *((1, *part) for part in parts), *((4, *part) for part in parts), (5, 11, None, -1.0)]
