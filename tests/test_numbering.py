@@ -51,3 +51,10 @@ def test_far_out_line_leaves_buckets_even(spark):
     assert len(sizes) == 8 and max(sizes) < 2 * 4001 / 8
     out = number_rows(df, min_buckets=8).collect()
     assert sorted((r["activity_sector_id"], r["line_no"]) for r in out) == [*((k, k) for k in range(1, 4001)), (4001, 1 << 60)]
+
+
+def test_lines_are_shuffled_once(spark):
+    """Numbering moves whole lines between tasks only to bring them into their buckets."""
+    df = spark.createDataFrame([(k, f"v{k}") for k in range(1, 201)], "line_no long, v string")
+    plan = number_rows(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
