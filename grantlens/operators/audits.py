@@ -20,6 +20,7 @@ from grantlens.functions.text import (
 from grantlens.functions.filters import theme_state
 from grantlens.functions.times import midnight_like
 from grantlens.operators.clean import project_identity
+from grantlens.operators.geo import small
 from grantlens.schema import (
     AMOUNT_COLUMNS,
     EXTRACT_COLUMNS,
@@ -122,15 +123,22 @@ def raw_extract_quality_audit(raw: DataFrame) -> DataFrame:
     return wide.select(rows).select("_r.*")
 
 
+# Up to this many hashes of repeated lines are broadcast, 8 bytes each.
+MAX_BROADCAST_HASHES = 4_000_000
+
+
 def exact_duplicate_lines(raw: DataFrame) -> DataFrame:
     """Groups of lines whose 32 extract cells are identical (nulls equal), size above one.
 
+    Hashes of the cells tell which lines may have a copy; only these are shuffled whole.
     The group-by compares the full cell values (never a digest of them), and
     its partial aggregation collapses copies on the map side, so even a line
     repeated millions of times reaches the reducer as one partial row per task.
     """
     cells = [F.col(c) for c in EXTRACT_COLUMNS_RENAMED]
-    return (raw.groupBy(*cells)
+    hashed = raw.withColumn("_hash", F.xxhash64(*[x for c in cells for x in (c, c.isNull())]))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return (hashed.join(small(repeated, MAX_BROADCAST_HASHES), "_hash", "left_semi").groupBy(*cells)
             .agg(F.min("line_no").alias("first_line_no"),
                  F.count(F.lit(1)).alias("line_count"),
                  F.count_distinct("line_no").alias("distinct_line_nos"))
