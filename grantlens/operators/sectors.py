@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlens.operators.geo import small
+from grantlens.session import stored
 
 # Word statistics above this many rows are joined by shuffle with salting instead
 # of being broadcast.
@@ -28,27 +29,35 @@ MAX_BROADCAST_MODEL_ROWS = 2_000_000
 SALT_BUCKETS = 16
 
 
-def words(df: DataFrame, id_col: str = "activity_sector_id") -> DataFrame:
-    """(id, word, n) word counts of title plus description, letters and digits only."""
+def words() -> Column:
+    """Words of title plus description, letters and digits only, repeats included."""
     text = F.lower(F.concat_ws(" ", F.col("grant_recipient_project_title"),
                                F.col("project_description")))
-    tokens = F.filter(F.split(text, "[^\\p{L}\\p{N}]+"), lambda w: F.length(w) >= 2)
-    return (df.select(id_col, F.explode(tokens).alias("word"))
-            .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("n")))
+    return F.filter(F.split(text, "[^\\p{L}\\p{N}]+"), lambda w: F.length(w) >= 2)
+
+
+def each_word(df: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every row once per word of its text, in column ``word``."""
+    # An outer explode needs no test for rows without words, which would split each text again.
+    return df.select(*columns, F.explode_outer(words()).alias("word")).where(F.col("word").isNotNull())
 
 
 def has_sector(df: DataFrame) -> Column:
     return F.col("sector_description").isNotNull() & (F.col("sector_description") != "")
 
 
+def word_counts(labelled: DataFrame) -> DataFrame:
+    """How often each sector's rows have each word; only sums per sector and word are shuffled."""
+    return (each_word(labelled, "sector_description").groupBy("sector_description", "word")
+            .agg(F.count(F.lit(1)).alias("c")))
+
+
 def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fit the model on rows with a sector: (sector, word, log_weight) and per-sector terms.
 
     The per-sector table holds ``log_prior``, ``log_norm`` = log(N_s + V).
     """
-    w = words(labelled).join(labelled.select("activity_sector_id", "sector_description"),
-                             "activity_sector_id")
-    counts = w.groupBy("sector_description", "word").agg(F.sum("n").alias("c"))
+    counts = stored(word_counts(labelled), "sector-words")
     vocab = counts.select(F.count_distinct("word")).scalar()
     sector_words = counts.groupBy("sector_description").agg(F.sum("c").alias("_nw"))
     priors = labelled.groupBy("sector_description").agg(F.count(F.lit(1)).alias("_rows"))
@@ -79,15 +88,12 @@ def predict(rows: DataFrame, weights: DataFrame, sectors: DataFrame) -> DataFram
 
     Ties between sectors go to the larger sector name, so results are stable.
     """
-    rw = words(rows)
-    lengths = rw.groupBy("activity_sector_id").agg(F.sum("n").alias("_len"))
-    ids = (rows.select("activity_sector_id").join(lengths, "activity_sector_id", "left")
-           .withColumn("_len", F.coalesce(F.col("_len"), F.lit(0))))
+    ids = rows.select("activity_sector_id", F.size(words()).alias("_len"))
 
     # Sectors sharing a word with the row: base term plus word weights.
-    shared = (_join_weights(rw, weights)
+    shared = (_join_weights(each_word(rows, "activity_sector_id"), weights)
               .groupBy("activity_sector_id", "sector_description")
-              .agg(F.sum(F.col("n") * F.col("log_weight")).alias("_words"))
+              .agg(F.sum("log_weight").alias("_words"))
               .join(ids, "activity_sector_id")
               .join(small(sectors), "sector_description")
               .select("activity_sector_id", F.struct(

@@ -100,6 +100,13 @@ def test_naive_bayes_matches_brute_force(spark):
     assert got == {i: best(docs[i]) for i in (6, 7, 8)}
 
 
+def test_training_shuffles_only_word_totals(spark, small_dir):
+    fact = jobs.warehouse(spark, small_dir).fact
+    plan = sectors.word_counts(fact.where(sectors.has_sector(fact)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert "activity_sector_id" not in plan.split("ReadSchema")[-1]
+
+
 def test_sector_suggestions_beat_majority_on_held_out_rows(spark, small_dir):
     fact = jobs.warehouse(spark, small_dir).fact
     labelled = fact.where(sectors.has_sector(fact))
