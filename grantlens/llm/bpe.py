@@ -27,9 +27,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes beyond which a match is encoded alone, not together with others.
 LONG_MATCH = 48
 #: Bytes of text of which the distinct matches are encoded together.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Pairs of tokens that a worker keeps as fitting or not.
-KNOWN_PAIRS = 250_000
+KNOWN_PAIRS = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -304,6 +304,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.vocabulary = Vocabulary(ranks)
         self.tables = PrefixTables(self.vocabulary)
+        self.vocabulary.made_of.clear()  # every worker holds a copy, and few tokens are asked for again
         self.pattern = pattern
         self.bytes = pa.array([self.vocabulary.tokens.get(i, b"") for i in range(self.tables.top)], pa.large_binary())
 
@@ -362,6 +363,14 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
         first = last
 
 
+def encoded_block(encoder: Encoder, block: pa.Array) -> pa.Array:
+    """Token ids of a block of texts and the bytes that they stand for."""
+    ids, counts = encoder.encode_column(block)
+    ends = np.cumsum(counts)
+    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
+    return struct_array(ids=pa.ListArray.from_arrays(offsets, ids), decoded=encoder.decode(ids, ends))
+
+
 def tokenised(ranks: dict[bytes, int], pattern: str = PATTERN):
     """A function of a text column: struct(ids, decoded), its token ids and the bytes that these stand for.
 
@@ -370,18 +379,13 @@ def tokenised(ranks: dict[bytes, int], pattern: str = PATTERN):
     shared = SparkSession.active().sparkContext.broadcast(Encoder(ranks, pattern))
 
     @F.arrow_udf("ids array<int>, decoded binary")
-    def encode(column: pa.Array) -> pa.Array:
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = shared.value
-        column = column.cast(pa.large_string()).fill_null("")
-        parts = []
-        for block in blocks(column):
-            ids, counts = encoder.encode_column(block)
-            ends = np.cumsum(counts)
-            offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
-            parts.append(struct_array(ids=pa.ListArray.from_arrays(offsets, ids), decoded=encoder.decode(ids, ends)))
-        pa.default_memory_pool().release_unused()
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
-            [("ids", pa.list_(pa.int32())), ("decoded", pa.binary())]))
+        for column in columns:
+            # Each block is handed on by itself, so a worker never holds the results of a whole column.
+            for block in blocks(column.cast(pa.large_string()).fill_null("")):
+                yield encoded_block(encoder, block)
+                pa.default_memory_pool().release_unused()
 
     return encode
 

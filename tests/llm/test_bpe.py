@@ -49,6 +49,16 @@ def test_blocks_hold_every_text_once():
     assert list(bpe.blocks(pa.array([], pa.string()))) == []
 
 
+def test_results_are_handed_on_block_by_block(spark, ranks):
+    column = pa.array(["some words to encode " * 5_000] * 30)
+    parts = bpe.tokenised(ranks).func(iter([column]))
+    first = next(parts)
+    assert len(first) * len(column[0].as_py()) <= bpe.BLOCK_BYTES
+    rest = list(parts)
+    assert len(first) + sum(map(len, rest)) == len(column)
+    assert {row["decoded"].decode() for part in [first, *rest] for row in part.to_pylist()} == {column[0].as_py()}
+
+
 def test_appends_and_edits_equal_encoding_anew(ranks):
     vocabulary, rng = bpe.Vocabulary(ranks), random.Random(5)
     letters = "abcdeéñthinger "
