@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: A-Z to a-z; every other byte, those of multi-byte characters too, stays.

@@ -1,8 +1,11 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from grantlens.llm.near_duplicates import connected, linked_groups
+from grantlens.llm.near_duplicates import connected, linked_groups, shingle_sets
+from grantlens.llm.text import Texts, forget_powers
 from tests.llm.corpus import SPACED_WORD, all_texts, by_id, documents, lower
 
 
@@ -85,3 +88,15 @@ def test_other_columns_of_documents_do_not_clash(spark):
         docs = docs.withColumn(name, F.lit("x"))
     assert sorted((r.doc_id, r.component_id, r.kept) for r in linked_groups(docs).collect()) == [
         (1, 1, True), (2, 1, False), (3, 3, True)]
+
+
+def test_memory_does_not_follow_the_size_of_a_column():
+    column = pa.array([" ".join(f"w{i * j % 977}" for j in range(400)) for i in range(2500)])
+    forget_powers()
+    tracemalloc.start()
+    try:
+        for texts in Texts.of(column).blocks():
+            shingle_sets(texts, 5)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
